@@ -181,7 +181,8 @@ def answer_type_mix(answers: DataFrame, dim: DataFrame) -> DataFrame:
 
 def kept_exports(bronze: DataFrame) -> DataFrame:
     """The bronze row kept per non-NULL landing id: latest ingest, then the
-    greatest answers text (NULL lowest)."""
+    greatest answers text (NULL lowest); remaining ties go to the greatest
+    landed_at, submitted_at, ingested_at and metadata texts, in that order."""
     rows = bronze.where(F.col("landing_id").isNotNull()).withColumn(
         "_ingested_ts", fx.parse_ingest_timestamp(F.col("ingested_at"))
     )

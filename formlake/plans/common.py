@@ -19,6 +19,12 @@ _lock = threading.Lock()
 _silver_written: dict[tuple[str, str], str] = {}
 
 
+def forget_silver() -> None:
+    """Forget which roots have silver written, so the next job rebuilds it."""
+    with _lock:
+        _silver_written.clear()
+
+
 def bronze_responses(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     return read_table(spark, root, "bronze_responses")

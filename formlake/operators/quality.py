@@ -198,5 +198,6 @@ def kept_submissions(bronze: DataFrame) -> DataFrame:
         *silver.submission_columns(),
         fx.form_id_from_referer(referer).alias("form_id"),
         fx.parse_metadata(F.col("metadata")).alias("meta"),
+        F.col("metadata").alias("_metadata_text"),
         F.col("answers"),
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from formlake import schemas
 from formlake.config import output_dir, use_utc
-from formlake.operators import contacts, landing, quality, reports
+from formlake.operators import contacts, landing, quality, reports, scoring, similarity
 from formlake.plans import common
 from formlake.sources import read_table, write_bronze_csv, write_parquet_overwrite
 
@@ -285,3 +285,33 @@ def contact_identity_components(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_distinct_leads(spark: SparkSession, root: str) -> DataFrame:
     return contacts.approx_distinct_leads(common.renamed_frame(spark, root))
+
+
+# Similarity, scoring and learned groupings -------------------------------------------
+
+def near_duplicate_leads(spark: SparkSession, root: str) -> DataFrame:
+    return similarity.near_duplicate_leads(common.gold_frame(spark, root))
+
+
+def spam_response_scoring(spark: SparkSession, root: str) -> DataFrame:
+    """Spam, test and bot score of every response's kept export."""
+    bursts = burst_networks(spark, root).checkpoint(eager=True)
+    return scoring.spam_response_scoring(_kept(spark, root), common.renamed_frame(spark, root), bursts)
+
+
+def lead_segments(spark: SparkSession, root: str, k: int = 6) -> DataFrame:
+    gold = common.gold_frame(spark, root).checkpoint(eager=True)
+    return scoring.lead_segments(gold, k)
+
+
+def free_text_topics(spark: SparkSession, root: str, k: int = 8) -> DataFrame:
+    """Topics of long-text answers and free "other" choice texts."""
+    from formlake import functions as fx
+
+    kept = quality.kept_exports(common.bronze_responses(spark, root))
+    items = kept.select(F.explode(fx.parse_answers(F.col("answers"))).alias("a"))
+    texts = items.select(
+        F.when(F.col("a.field.type") == "long_text", F.col("a.text")).alias("long"),
+        F.col("a.choice.other").alias("other"),
+    ).select(F.explode(F.array_compact(F.array("long", "other"))).alias("text")).checkpoint(eager=True)
+    return scoring.free_text_topics(texts, k)

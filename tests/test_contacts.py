@@ -126,3 +126,40 @@ def test_question_pairs(spark):
     df = spark.createDataFrame(rows, "landing_id string, question_ref string, answer_value string")
     got = {(r["ref_a"], r["ref_b"]): r["responses"] for r in contacts.question_pair_counts(df).collect()}
     assert got == {("r1", "r2"): 2, ("r1", "r3"): 1, ("r2", "r3"): 1}
+
+
+def test_near_duplicates_are_exact_and_nearly_complete(spark):
+    from itertools import combinations
+
+    from formlake.operators.similarity import near_duplicate_leads
+
+    # Made-up names and emails with small spelling differences.
+    rnd = random.Random(2)
+    base = ["ann lee", "bo chen", "cy diaz", "di evans", "ed fox", "flo gray"]
+    rows = []
+    for i in range(120):
+        name = rnd.choice(base)
+        if rnd.random() < 0.5:
+            pos = rnd.randrange(len(name))
+            name = name[:pos] + rnd.choice("xyz") + name[pos + 1:]
+        email = f"{name.split()[0]}@mail.example" if rnd.random() < 0.7 else None
+        rows.append((f"L{i:03d}", name.upper() if i % 7 == 0 else name, email))
+    rows.append(("L999", "x", None))
+    df = spark.createDataFrame(rows, "landing_id string, name string, email string")
+    got = {(r[0], r[1]): r[2] for r in near_duplicate_leads(df).collect()}
+
+    def text(name, email):
+        return f"{(name or '').strip().lower()} {(email or '').strip().lower()}"
+
+    def grams(s):
+        return {s[i:i + 3] for i in range(len(s) - 2)}
+
+    docs = {lid: grams(text(n, e)) for lid, n, e in rows if len(text(n, e)) >= 3}
+    truth = {}
+    for a, b in combinations(sorted(docs), 2):
+        sim = len(docs[a] & docs[b]) / len(docs[a] | docs[b])
+        if sim >= 0.8:
+            truth[(a, b)] = sim
+    assert set(got) <= set(truth)
+    assert all(abs(got[p] - truth[p]) < 1e-9 for p in got)
+    assert len(got) >= 0.95 * len(truth)

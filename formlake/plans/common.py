@@ -17,12 +17,14 @@ from formlake.sources import read_table, scan_silver_tables, write_parquet_overw
 
 _lock = threading.Lock()
 _silver_written: dict[tuple[str, str], str] = {}
+_gold_written: dict[tuple[str, str], str] = {}
 
 
 def forget_silver() -> None:
     """Forget which roots have silver written, so the next job rebuilds it."""
     with _lock:
         _silver_written.clear()
+        _gold_written.clear()
 
 
 def bronze_responses(spark: SparkSession, root: str) -> DataFrame:
@@ -69,9 +71,17 @@ def questions_dim(spark: SparkSession, root: str) -> DataFrame:
 
 
 def gold_frame(spark: SparkSession, root: str) -> DataFrame:
-    """The gold lead table of ``root`` (not written)."""
+    """The gold lead table of ``root``, written once per application and read
+    back, so reports scan only the columns they use."""
     a, s, d = silver_tables(spark, root)
-    return gold.gold_leads(a, s, d)
+    key = (spark.sparkContext.applicationId, root)
+    with _lock:
+        path = _gold_written.get(key)
+        if path is None:
+            path = output_dir(spark, root, "gold_snapshot")
+            write_parquet_overwrite(gold.gold_leads(a, s, d), path)
+            _gold_written[key] = path
+    return spark.read.parquet(path)
 
 
 def cleaned_frame(spark: SparkSession, root: str) -> DataFrame:

@@ -58,10 +58,6 @@ def latest_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     return grouped.select(*out).select(*[col(c) for c in df.columns], *([col(count_as)] if count_as else []))
 
 
-def _row(key_row, keys):
-    return tuple(key_row[k] for k in keys)
-
-
 def rank_within_groups(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
                        rank_col: str = "rank", size_col: str | None = None,
                        num_partitions: int | None = None) -> DataFrame:

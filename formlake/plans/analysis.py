@@ -38,7 +38,7 @@ def land_response_pages(spark: SparkSession, root: str, out: str | None = None)
     staged = f"{out}/response_items"
     write_parquet_overwrite(rows, staged)
     landed = spark.read.parquet(staged)
-    write_bronze_csv(landed.select(*schemas.BRONZE_RESPONSE_COLUMNS), f"{out}/bronze/typeform_responses")
+    write_bronze_csv(landed.select(*schemas.BRONZE_RESPONSE_COLUMNS), f"{out}/bronze/responses")
     write_parquet_overwrite(landing.failed_page_fetches(pages), f"{out}/failed_page_fetches")
     return landed
 
@@ -50,7 +50,7 @@ def land_form_definitions(spark: SparkSession, root: str, out: str | None = None
     staged = f"{out}/question_fields"
     write_parquet_overwrite(rows, staged)
     landed = spark.read.parquet(staged)
-    write_bronze_csv(landed.select(*schemas.BRONZE_QUESTION_COLUMNS), f"{out}/bronze/typeform_questions")
+    write_bronze_csv(landed.select(*schemas.BRONZE_QUESTION_COLUMNS), f"{out}/bronze/questions")
     return landed
 
 

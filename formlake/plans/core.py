@@ -77,8 +77,8 @@ def silver_layer(spark: SparkSession, root: str, out: str | None = None) -> Data
     """
     use_utc(spark)
     out = out or output_dir(spark, root, "silver_layer")
-    bronze_csv = f"{out}/bronze/typeform_responses"
-    questions_csv = f"{out}/bronze/typeform_questions"
+    bronze_csv = f"{out}/bronze/responses"
+    questions_csv = f"{out}/bronze/questions"
     write_bronze_csv(read_table(spark, root, "bronze_responses"), bronze_csv)
     write_bronze_csv(read_table(spark, root, "bronze_questions"), questions_csv)
     return build_silver_from_csv(spark, bronze_csv, questions_csv, f"{out}/silver")

@@ -93,8 +93,8 @@ def medallion_daily_run(spark: SparkSession, root: str, run_date: str = "2025-03
     items = silver.daily_window(landing.flatten_response_pages(pages), day)
     cutoff = dt.datetime.combine(day + dt.timedelta(days=1), dt.time())
     defs = read_table(spark, root, "form_definitions").where(F.col("fetched_at") < F.lit(cutoff))
-    responses_csv = f"{out}/bronze/typeform_responses"
-    questions_csv = f"{out}/bronze/typeform_questions"
+    responses_csv = f"{out}/bronze/responses"
+    questions_csv = f"{out}/bronze/questions"
     write_bronze_csv(items.select(*schemas.BRONZE_RESPONSE_COLUMNS), responses_csv)
     write_bronze_csv(landing.land_form_definitions(defs).select(*schemas.BRONZE_QUESTION_COLUMNS),
                      questions_csv)

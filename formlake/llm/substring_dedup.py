@@ -22,7 +22,10 @@ TURNS = PASSAGE - PREFIX + 1
 REACH = PASSAGE + TURNS - 1
 #: Bytes of text behind each subtree block, and prefixes a task holds at a time.
 BLOCK_BYTES, HELD = 32 << 20, 4_000_000
-_SPANS = "doc_id long, tag long, full binary, single binary, open binary"
+#: A place in a text: a prefix all of whose passages repeat, the start of one
+#: passage that repeats, or a prefix that needs a closer look.
+FULL, SINGLE, OPEN = 0, 1, 2
+_PLACES = "doc_id long, tag long, word int, kind byte"
 
 
 def prefixes(words: tw.Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -72,28 +75,16 @@ def _unpacked(table: pa.Table, **types: type) -> list[np.ndarray]:
     return [np.concatenate([np.frombuffer(x.as_py(), t) for x in table[c]]) for c, t in types.items()]
 
 
-def _spans(doc: np.ndarray, tag: np.ndarray, **lists: tuple[np.ndarray, np.ndarray]) -> pa.Table:
-    """One row per document with packed word numbers: ``name=(rows, numbers)``."""
-    by = np.lexsort((tag, doc))
-    new = np.r_[True, (doc[by][1:] != doc[by][:-1]) | (tag[by][1:] != tag[by][:-1])] if len(by) else np.zeros(0, bool)
-    number = np.empty(len(by), np.int64)
-    number[by] = np.cumsum(new) - 1
-    count, out = int(new.sum()), {"doc_id": doc[by][new], "tag": tag[by][new]}
-    for name in ("full", "single", "open"):
-        chosen, word = lists.get(name, (np.zeros(len(doc), bool), np.zeros(len(doc), np.int32)))
-        order = np.argsort(number[chosen], kind="stable")
-        cuts = np.searchsorted(number[chosen][order], np.arange(count + 1))
-        values = word[chosen][order].astype("<i4")
-        out[name] = pa.array([values[cuts[i]:cuts[i + 1]].tobytes() for i in range(count)], pa.binary())
-    return pa.table(out)
+def _places(doc: np.ndarray, tag: np.ndarray, word: np.ndarray, kind: np.ndarray) -> pa.Table:
+    return pa.table({"doc_id": doc, "tag": tag, "word": word, "kind": kind.astype(np.int8)})
 
 
 def _subtrees(table: pa.Table) -> pa.Table:
     """Compare the suffixes of each prefix by what surrounds it.
 
-    Same surroundings as in an earlier document: all passages there repeat
-    (``full``). The earliest place of each surrounding stays ``open`` when its
-    prefix has others, for only a part may be common.
+    Same surroundings as in an earlier document: all passages there repeat. The
+    earliest place of each surrounding stays open when its prefix has others,
+    for only a part may be common.
     """
     key, around, doc, tag, word = _unpacked(table, key=np.uint64, around=np.uint64, doc=np.int64, tag=np.int64, word=np.int32)
     by = np.argsort(key, kind="stable")
@@ -102,7 +93,7 @@ def _subtrees(table: pa.Table) -> pa.Table:
     by = by[np.lexsort((doc[by], around[by], key[by]))]
     key, around, doc, tag, word = (x[by] for x in (key, around, doc, tag, word))
     if not len(key):
-        return _spans(doc, tag)
+        return _places(doc, tag, word, word)
     branch = np.r_[True, key[1:] != key[:-1]]
     leaf = branch | np.r_[True, around[1:] != around[:-1]]
     first = doc[leaf][np.cumsum(leaf) - 1]
@@ -112,18 +103,18 @@ def _subtrees(table: pa.Table) -> pa.Table:
     full = doc > first
     opened = ~full & (leaves > 1) & docs
     chosen = full | opened
-    return _spans(doc[chosen], tag[chosen], full=(full[chosen], word[chosen]), open=(opened[chosen], word[chosen]))
+    return _places(doc[chosen], tag[chosen], word[chosen], np.where(full, FULL, OPEN)[chosen])
 
 
 def _deep_nodes(table: pa.Table) -> pa.Table:
     """Nodes of passage depth: a suffix repeats when its node holds a suffix of
-    an earlier document (``single``)."""
+    an earlier document."""
     key, doc, tag, word = _unpacked(table, key=np.uint64, doc=np.int64, tag=np.int64, word=np.int32)
     by = np.lexsort((doc, key))
     key, doc, tag, word = (x[by] for x in (key, doc, tag, word))
     node = np.r_[True, key[1:] != key[:-1]]
     later = doc > doc[node][np.cumsum(node) - 1]
-    return _spans(doc[later], tag[later], single=(np.ones(int(later.sum()), bool), word[later]))
+    return _places(doc[later], tag[later], word[later], np.full(int(later.sum()), SINGLE))
 
 
 def _texts(batch: pa.RecordBatch) -> Iterator[tuple[int, int, tw.Words, np.ndarray]]:
@@ -136,10 +127,15 @@ def _numbers(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return batch.column(0).to_numpy(zero_copy_only=False), batch.column(1).to_numpy(zero_copy_only=False)
 
 
+def _lists(column: pa.ListArray) -> list[np.ndarray]:
+    """Numbers of each row; none for NULL."""
+    values, cuts = column.values.to_numpy().astype(np.int64), column.offsets.to_numpy()
+    return [values[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+
+
 def repeated_passages(docs: DataFrame) -> DataFrame:
-    """Where passages stand that a smaller id has too: packed word numbers per
-    ``doc_id, tag``. ``full`` numbers are prefixes with all their passages,
-    ``single`` ones are starts of a passage."""
+    """Where passages stand that a smaller id has too: ``doc_id, tag, word, kind``,
+    one row per place, so that rows grow with the repeated text."""
     blocks = int((docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES) + 1
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,19 +157,18 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
             yield _packed(columns, columns["key"], blocks)
 
     first = docs.mapInArrow(send, "block int, key binary, around binary, doc binary, tag binary, word binary") \
-        .groupBy("block").applyInArrow(_subtrees, _SPANS)
+        .groupBy("block").applyInArrow(_subtrees, _PLACES)
     first = stage(first, "subtrees")
-    opened = stage(first.where("octet_length(open) > 0").groupBy("doc_id", "tag").agg(F.collect_list("open").alias("at")), "open-prefixes")
+    opened = stage(first.where(F.col("kind") == OPEN).groupBy("doc_id", "tag").agg(F.collect_list("word").alias("at")), "open-prefixes")
 
     def deepen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            (doc_id, tag), wanted = _numbers(batch), batch.column(3).to_pylist()
+            (doc_id, tag), wanted = _numbers(batch), _lists(batch.column(3))
             for first, end, words, hashes in _texts(batch):
                 passages, starts, texts = tw.hash_windows(hashes, PASSAGE), [], []
                 for i in range(end - first):
                     low, high = words.bounds[i], words.bounds[i + 1]
-                    at = np.concatenate([np.frombuffer(x, "<i4") for x in wanted[first + i]]).astype(np.int64)
-                    start = np.unique((at[:, None] - np.arange(TURNS)).ravel())
+                    start = np.unique((wanted[first + i][:, None] - np.arange(TURNS)).ravel())
                     start = start[(start >= 0) & (start <= high - low - PASSAGE)]
                     starts.append(start + low)
                     texts.append(np.full(len(start), i))
@@ -184,8 +179,8 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
                                    "word": (start - words.bounds[text]).astype(np.int32)}, key, blocks)
 
     second = _with_text(docs, opened).mapInArrow(deepen, "block int, key binary, doc binary, tag binary, word binary") \
-        .groupBy("block").applyInArrow(_deep_nodes, _SPANS)
-    return first.where("octet_length(full) > 0").unionByName(stage(second, "deep-nodes")).select("doc_id", "tag", "full", "single")
+        .groupBy("block").applyInArrow(_deep_nodes, _PLACES)
+    return first.where(F.col("kind") == FULL).unionByName(stage(second, "deep-nodes"))
 
 
 def _with_text(docs: DataFrame, found: DataFrame) -> DataFrame:
@@ -197,15 +192,14 @@ def _with_text(docs: DataFrame, found: DataFrame) -> DataFrame:
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names = ["doc_id", "n_words", "n_removed", "kept_text"]
     for batch in batches:
-        full, single = (batch.column(k).to_pylist() for k in (3, 4))
+        full, single = _lists(batch.column(3)), _lists(batch.column(4))
         rows = []
         for i, text in enumerate(batch.column(2)):
             words = (text.as_py() or "").encode().split()
             change = np.zeros(len(words) + 1, np.int64)
-            for lists, before, after in ((full[i], TURNS - 1, PASSAGE), (single[i], 0, PASSAGE)):
-                for at in (np.frombuffer(x, "<i4").astype(np.int64) for x in lists or ()):
-                    np.add.at(change, np.maximum(at - before, 0), 1)
-                    np.add.at(change, np.minimum(at + after, len(words)), -1)
+            for at, before in ((full[i], TURNS - 1), (single[i], 0)):
+                np.add.at(change, np.maximum(at - before, 0), 1)
+                np.add.at(change, np.minimum(at + PASSAGE, len(words)), -1)
             kept = [w for w, gone in zip(words, (np.cumsum(change) > 0).tolist(), strict=False) if not gone]
             rows.append((batch.column(0)[i].as_py(), len(words), len(words) - len(kept), b" ".join(kept).decode()))
         columns = zip(*rows, strict=True) if rows else [()] * 4
@@ -230,10 +224,11 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     """
     text = F.coalesce(F.col(text_col), F.lit("")).cast("string")
     rows = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(-(1 << 63))).alias("doc_id"), F.xxhash64(text).alias("tag"), text.alias("text"))
-    found = stage(repeated_passages(rows).groupBy("doc_id", "tag").agg(F.collect_list("full").alias("full"), F.collect_list("single").alias("single")), "passages")
+    found = stage(repeated_passages(rows).groupBy("doc_id", "tag").agg(*(
+        F.collect_list(F.when(F.col("kind") == kind, F.col("word"))).alias(name) for name, kind in (("full", FULL), ("single", SINGLE)))), "passages")
     key = [F.col("doc_id"), F.col("tag")]
     marked = narrow(rows, key, found, key)
-    none = F.lit(None).cast("array<binary>")
+    none = F.lit(None).cast("array<int>")
     plain = marked.where("NOT _maybe").select("doc_id", "tag", "text", none.alias("full"), none.alias("single"))
     touched = marked.where("_maybe").drop("_maybe").join(found, ["doc_id", "tag"], "left").select(*plain.columns)
     return plain.unionByName(touched).mapInArrow(_cut, "doc_id long, n_words long, n_removed long, kept_text string") \

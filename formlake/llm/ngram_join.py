@@ -48,11 +48,56 @@ def node_name(grams: np.ndarray) -> int:
     return int(tw.mix(grams + np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64).view(np.int64))
 
 
+def parity_bits(grams: np.ndarray) -> bytes:
+    """For each of about as many cells as there are grams, whether an odd number
+    of them falls in it. Two sets differ in at least as many grams as their
+    bits do, which rules out most pairs without the sets themselves."""
+    cells = max(64, 1 << (len(grams) - 1).bit_length())
+    return np.packbits(np.bincount((grams >> np.uint64(20)).astype(np.int64) & (cells - 1), minlength=cells) & 1, bitorder="little").tobytes()
+
+
+def may_link(sizes: np.ndarray, labels: np.ndarray, bits: list[bytes]) -> np.ndarray:
+    """Which sets of a cell could be linked with one of another label."""
+    able, widths = np.zeros(len(sizes), bool), np.array([len(b) // 8 for b in bits])
+    for width in np.unique(widths):
+        # Linked sets are near in size, so their bits are as wide or one step apart.
+        rows = np.flatnonzero((widths == width) | (widths == 2 * width))
+        table = np.empty((len(rows), width), np.uint64)
+        for k, i in enumerate(rows):
+            own = np.frombuffer(bits[i], np.uint64)
+            table[k] = own if len(own) == width else own[:width] ^ own[width:]
+        size, label = sizes[rows], labels[rows]
+        for k in range(len(rows)):
+            apart = np.bitwise_count(table[k + 1:] ^ table[k]).sum(axis=1, dtype=np.int64)
+            near = (label[k + 1:] != label[k]) & ((100 + PERCENT) * apart <= (100 - PERCENT) * (size[k + 1:] + size[k]))
+            if near.any():
+                able[rows[k]] = True
+                able[rows[k + 1:][near]] = True
+    return able
+
+
+def _prune_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop sets without a possible partner in their cell; rows come by cell."""
+    names, cell, held = ["cell", "node", "label", "doc_id"], None, []
+
+    def rest() -> pa.RecordBatch:
+        keep = may_link(np.array([r[4] for r in held]), np.array([r[2] for r in held]), [r[5] for r in held]) if len(held) > 1 else [False] * len(held)
+        rows = [r[:4] for r, k in zip(held, keep, strict=True) if k]
+        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (zip(*rows, strict=True) if rows else [()] * 4)], names=names)
+    for batch in batches:
+        for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            if row[0] != cell:
+                yield rest()
+                cell, held = row[0], []
+            held.append(row)
+    yield rest()
+
+
 def _summary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Size, fingerprint and smallest grams of each set; last, this task's counts."""
+    """Size, name, smallest grams and bits of each set; last, this task's counts."""
     counts = np.zeros(COUNTERS, np.uint32)
-    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.int32(), pa.binary()]
-    names = ["doc_id", "n_shingles", "node", "keys", "slice", "counts"]
+    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.binary(), pa.int32(), pa.binary()]
+    names = ["doc_id", "n_shingles", "node", "keys", "bits", "slice", "counts"]
     seeds = tw.mix(np.arange(1, KEYS + 1, dtype=np.uint64))
     for batch in batches:
         ids, rows = batch.column(0).to_pylist(), []
@@ -62,9 +107,9 @@ def _summary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if len(grams):
                 keys = [int(tw.mix(grams ^ s).min().view(np.int64)) for s in seeds]
                 node = node_name(grams)
-                rows.append((ids[i], len(grams), node, keys, None, None))
+                rows.append((ids[i], len(grams), node, keys, parity_bits(grams), None, None))
             else:
-                rows.append((ids[i], 0, None, None, None, None))
+                rows.append((ids[i], 0, None, None, None, None, None))
             if len(held) == 2000:
                 _count(counts, held)
                 held = []
@@ -73,7 +118,7 @@ def _summary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], names=names)
     if counts.any():
         for k, part in enumerate(np.split(counts, SLICES)):
-            yield pa.RecordBatch.from_arrays([pa.array([c], t) for c, t in zip((None, None, None, None, k, part.tobytes()), kinds, strict=True)], names=names)
+            yield pa.RecordBatch.from_arrays([pa.array([c], t) for c, t in zip((None, None, None, None, None, k, part.tobytes()), kinds, strict=True)], names=names)
 
 
 def _count(counts: np.ndarray, sets: list[np.ndarray]) -> None:
@@ -235,7 +280,9 @@ def _join_groups(docs: DataFrame, members: DataFrame, nodes: DataFrame, whole: b
     else:
         cells = cells.withColumn("other", F.col("own"))
     cells = cells.select(F.xxhash64("group", F.least("own", "other"), F.greatest("own", "other")).alias("cell"), "node", "label")
-    wanted = stage(cells.join(nodes, "node").groupBy("doc_id").agg(F.collect_set(F.struct("cell", "node", "label")).alias("wanted")), "join-cells")
+    cells = cells.join(nodes, "node").select("cell", "node", "label", "doc_id", "n", "bits").repartition("cell").sortWithinPartitions("cell") \
+        .mapInArrow(_prune_cells, "cell long, node long, label long, doc_id long")
+    wanted = stage(cells.groupBy("doc_id").agg(F.collect_set(F.struct("cell", "node", "label")).alias("wanted")), "join-cells")
     rows = narrow(docs, [F.col("doc_id")], wanted, [F.col("doc_id")]).where("_maybe") \
         .join(wanted, "doc_id").select("doc_id", "text", "wanted")
     sets = rows.mapInArrow(_attach_grams, "cell long, node long, label long, grams binary")
@@ -266,17 +313,18 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     of grams. Grams and sets are compared by 64-bit hashes.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    schema = "doc_id long, n_shingles long, node long, keys array<long>, slice int, counts binary"
+    schema = "doc_id long, n_shingles long, node long, keys array<long>, bits binary, slice int, counts binary"
     summary = stage(docs.mapInArrow(_summary, schema), "gram-sets")
-    rows = summary.where("slice IS NULL").select("doc_id", "n_shingles", "node", "keys")
+    rows = summary.where("slice IS NULL")
     slices = summary.where("slice IS NOT NULL").select("slice", "counts").groupBy("slice") \
         .applyInArrow(_add_counts, "slice int, counts binary").collect()
     counts = np.concatenate([np.frombuffer(r["counts"], np.uint32) for r in sorted(slices, key=lambda r: r["slice"])]) \
         if slices else np.zeros(COUNTERS, np.uint32)
-    nodes = stage(rows.where("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("keys").alias("keys")), "gram-nodes")
+    nodes = stage(rows.where("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("keys").alias("keys"),
+                                                                      F.first("n_shingles").alias("n"), F.first("bits").alias("bits")), "gram-nodes")
     first = nodes.select("node", F.posexplode("keys").alias("turn", "key")) \
         .select(F.xxhash64("turn", "key").alias("group"), "node", F.col("node").alias("label"))
-    places = nodes.select("node", "doc_id")
+    places = nodes.select("node", "doc_id", "n", "bits")
     labels = _labels(_join_groups(docs, first, places, whole=False))
     members = stage(_rare_gram_groups(docs, counts), "gram-groups").distinct() \
         .join(labels.withColumnRenamed("component", "known"), F.col("member") == F.col("node"), "left") \

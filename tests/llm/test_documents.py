@@ -96,8 +96,10 @@ def test_trie_links_finds_every_class():
         for a, b in links:
             label = [label[a] if x == label[b] else x for x in label]
         return {tuple(i for i, x in enumerate(label) if x == y) for y in label}
+    able = ngram_join.may_link(np.array(list(map(len, sets))), np.arange(60), list(map(ngram_join.parity_bits, sets)))
     every = [(i, j) for i in range(60) for j in range(i) if 100 * len(np.intersect1d(sets[i], sets[j])) >= 80 * len(np.union1d(sets[i], sets[j]))]
     assert classes(ngram_join.trie_links(sets, np.arange(60))) == classes(every)
+    assert all(able[i] and able[j] for i, j in every)
 
 
 def test_repeated_passages(docs, texts):

@@ -17,6 +17,8 @@ CACHE_WORDS = 500_000
 #: Longer texts are worked on in parts, by so many words at a time.
 LONG_TEXT, PART = 4 << 20, 100_000
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
+#: ASCII marks that a word may end in without changing the letters before them.
+_MARKS = b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
 def default_tokenizer() -> str:
@@ -31,7 +33,36 @@ class WordTokenizer:
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
         self.known: dict[bytes, bytes] = {}
+        # Whether letters alone reach the model in lower case and otherwise as
+        # they are, and marks behind them are tokens of their own.
+        trial = ["thequick", "brownfoxjumps", "Over", "LAZYdogs", "zephyrs"]
+        self.plain = all(self._whole([w + end])[0] == self._letters(w.lower()) + b"".join(self._whole([end] if end else []))
+                         for w in trial for end in ("", ",", ").", "&&&"))
+
+    def _whole(self, texts: list[str]) -> list[bytes]:
+        return [np.array(e.ids, dtype="<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _letters(self, word: str) -> bytes:
+        return b"".join(t.id.to_bytes(4, "little") for t in self.model.tokenize(word))
+
+    def _learn(self, words: list[bytes]) -> None:
+        """Remember the ids of new words. Most are letters with marks behind
+        them and skip the tokenizer's normalizer, which costs more than the rest."""
+        known, others = self.known, []
+        for word in words:
+            letters = word.rstrip(_MARKS)
+            if not (self.plain and letters.isalpha()):
+                others.append(word)
+                continue
+            marks, letters = word[len(letters):], letters.lower()
+            if letters not in known:
+                known[letters] = self._letters(letters.decode())
+            if marks and marks not in known:
+                known[marks] = self._whole([marks.decode()])[0]
+            known[word] = known[letters] + known[marks] if marks else known[letters]
+        known.update(zip(others, self._whole([w.decode("utf-8", "replace") for w in others]), strict=True))
 
     def encode_words(self, words: list[bytes]) -> bytes:
         """Ids as little-endian unsigned 32-bit numbers."""
@@ -41,9 +72,7 @@ class WordTokenizer:
             if len(known) + len(new) > CACHE_WORDS:
                 known.clear()
                 new = list(set(words))
-            texts = [w.decode("utf-8", "replace") for w in new]
-            for word, found in zip(new, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False), strict=True):
-                known[word] = np.array(found.ids, dtype="<u4").tobytes()
+            self._learn(new)
         return b"".join(map(known.__getitem__, words))
 
     def encode(self, text: str) -> Iterator[bytes]:

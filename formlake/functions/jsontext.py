@@ -21,10 +21,17 @@ def parse_answers(answers: Column) -> Column:
     the whole document in quotes). A lone object becomes a one-element array.
     """
     stripped = clean_json_text(answers)
-    return F.coalesce(
-        F.from_json(stripped, schemas.ANSWERS, _STRICT),
-        F.from_json(collapse_doubled_quotes(stripped), schemas.ANSWERS, _STRICT),
-    )
+    return F.coalesce(_whole_document(stripped), _whole_document(collapse_doubled_quotes(stripped)))
+
+
+def _whole_document(text: Column) -> Column:
+    """Parse answers, or NULL when anything follows the document: as the only
+    element of an outer array, text behind it makes the parser fail."""
+    wrapped = F.concat(F.lit("["), text, F.lit("]"))
+    many = F.from_json(wrapped, f"ARRAY<{schemas.ANSWERS}>", _STRICT)
+    lone = F.from_json(wrapped, schemas.ANSWERS, _STRICT)
+    return F.when(F.ltrim(text).startswith("["), F.when(F.size(many) == 1, many[0])) \
+        .otherwise(F.when(F.size(lone) == 1, lone))
 
 
 def answer_value(answer: Column) -> Column:

@@ -47,7 +47,6 @@ TITLE_RULES: Sequence[tuple[Sequence[str], str | None, str]] = (
     (("employment",), None, "employment_status"),
     (("income",), None, "annual_income"),
     (("funding",), None, "available_funding"),
-    (("refer",), "name", "referrer_name"),
     (("refer",), None, "is_referred"),
     (("congrat",), None, "congratulations"),
 )

@@ -24,13 +24,25 @@ def query_param(url: Column, key: str) -> Column:
     return F.try_parse_url(url, F.lit("QUERY"), F.lit(key))
 
 
+def decode_param(value: Column) -> Column:
+    """URL-decoded text; NULL for a malformed escape or bytes that aren't UTF-8.
+
+    The decoder turns invalid bytes into U+FFFD, so more of them come out than
+    went in.
+    """
+    decoded = F.try_url_decode(value)
+    given = F.regexp_count(value, F.lit("(?i)\ufffd|%EF%BF%BD"))
+    valid = ~value.rlike("%(?![0-9A-Fa-f]{2})") & (F.regexp_count(decoded, F.lit("\ufffd")) == given)
+    return F.when(valid, decoded)
+
+
 def url_attribution(url: Column, decode: bool = False) -> list[Column]:
     """The four attribution columns of a referrer, optionally URL-decoded."""
     cols = []
     for name, key in ATTRIBUTION_PARAMS.items():
         value = query_param(url, key)
         if decode:
-            value = F.try_url_decode(value)
+            value = decode_param(value)
         cols.append(value.alias(name))
     return cols
 

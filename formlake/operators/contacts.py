@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formlake import functions as fx
+from formlake.operators.graph import connected_components
 from formlake.operators.ranking import col, rank_within_groups
 
 CONTACT = ["email", "phone"]
@@ -216,38 +217,24 @@ def burst_networks(meta_subs: DataFrame, span_seconds: int = 600, threshold: int
     return peaks.where(F.col("peak_submissions") >= threshold).join(totals, key)
 
 
-def contact_identity_components(renamed: DataFrame, max_iterations: int = 100) -> DataFrame:
+def contact_identity_components(renamed: DataFrame) -> DataFrame:
     """Connected components of responses linked by a shared normalized email
     or phone; each component is named by its smallest landing id.
 
-    Min-label propagation over the bipartite response/key graph. Every step
-    is a grouped ``min`` (partially aggregated, so a key shared by millions of
-    responses is reduced map-side) and an equi-join; labels are checkpointed
-    each round to keep the plan small.
+    Every response is linked with the smallest one of its email and of its
+    phone, which is found before the shuffle, so a contact shared by millions
+    of responses adds one link for each. Chains of any length are followed.
     """
     rows = normalized_contacts(renamed).where(F.col("landing_id").isNotNull())
     nodes = rows.select("landing_id").distinct()
-    edges = rows.select("landing_id", F.concat(F.lit("e:"), F.col("email_norm")).alias("key")) \
-        .unionByName(rows.select("landing_id", F.concat(F.lit("p:"), F.col("phone_digits")).alias("key"))) \
-        .where(F.col("key").isNotNull()).distinct().checkpoint(eager=True)
-    labels = nodes.select("landing_id", F.col("landing_id").alias("label")).checkpoint(eager=True)
-    for _ in range(max_iterations):
-        key_labels = edges.join(labels, "landing_id").groupBy("key").agg(F.min("label").alias("label"))
-        pushed = edges.join(key_labels, "key").select("landing_id", "label")
-        new_labels = labels.unionByName(pushed).groupBy("landing_id").agg(
-            F.min("label").alias("label")
-        ).checkpoint(eager=True)
-        changed = new_labels.alias("n").join(labels.alias("o"), "landing_id") \
-            .where(F.col("n.label") != F.col("o.label")).limit(1).count()
-        labels = new_labels
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("identity components did not converge")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select(
-        "landing_id", F.col("label").alias("component_id"), "component_size"
-    )
+    keys = F.explode(F.array(F.concat(F.lit("e:"), F.col("email_norm")), F.concat(F.lit("p:"), F.col("phone_digits"))))
+    shared = rows.select("landing_id", keys.alias("key")).where(F.col("key").isNotNull()).distinct()
+    first = shared.groupBy("key").agg(F.min("landing_id").alias("first"))
+    labels = connected_components(shared.join(first, "key"), "landing_id", "first")
+    labels = nodes.join(labels, F.col("landing_id") == F.col("node"), "left") \
+        .select("landing_id", F.coalesce("component", "landing_id").alias("component_id"))
+    sizes = labels.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, "component_id").select("landing_id", "component_id", "component_size")
 
 
 def question_pair_counts(answers: DataFrame) -> DataFrame:

@@ -20,21 +20,17 @@ from formlake import functions as fx
 from formlake import schemas
 from formlake.operators.ranking import col, latest_per_group, rank_within_groups
 
-# Spark's own pivot refuses more distinct values than this; so do we.
-MAX_PIVOT_COLUMNS = 10000
-
 CONTACT_KEYS = ["email", "phone"]
 RECENCY_ORDER = ["submitted_at_ts", "landing_id", "ingested_at_ts"]
 
 
-def answered_refs(answers: DataFrame, limit: int = MAX_PIVOT_COLUMNS) -> list[str]:
-    """Distinct non-NULL question refs of the answers, in ascending order."""
+def answered_refs(answers: DataFrame) -> list[str]:
+    """Distinct non-NULL question refs of the answers, in ascending order; each
+    becomes a column of the wide table."""
     rows = (
         answers.where(F.col("question_ref").isNotNull())
-        .select("question_ref").distinct().limit(limit + 1).collect()
+        .select("question_ref").distinct().collect()
     )
-    if len(rows) > limit:
-        raise ValueError(f"more than {limit} distinct question refs; pass refs explicitly")
     return sorted(r[0] for r in rows)
 
 
@@ -110,8 +106,7 @@ def assign_column_names(refs: Sequence[tuple[str, int, str]],
     return names
 
 
-def gold_column_names(answers: DataFrame, labels: DataFrame,
-                      limit: int = MAX_PIVOT_COLUMNS) -> DataFrame:
+def gold_column_names(answers: DataFrame, labels: DataFrame) -> DataFrame:
     """Gold column name of every answered ref, with its position and base name."""
     spark = answers.sparkSession
     stats = (
@@ -124,9 +119,7 @@ def gold_column_names(answers: DataFrame, labels: DataFrame,
             .otherwise(F.col("question_ref")).alias("base_name"),
         )
     )
-    rows = stats.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"more than {limit} answered question refs")
+    rows = stats.collect()
     triples = [(r["question_ref"], r["answer_rows"], r["base_name"]) for r in rows]
     names = assign_column_names(triples)
     ordered = sorted(triples, key=lambda t: t[0].encode("utf-8"))

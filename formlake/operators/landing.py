@@ -64,8 +64,8 @@ def page_window_violations(pages: DataFrame) -> DataFrame:
     """Items submitted outside the [since, until) day window their fetch asked for."""
     items = page_items(pages)
     ts = fx.parse_event_timestamp(F.col("submitted_at"))
-    start = F.to_date(F.substring("window_since", 1, 10))
-    end = F.to_date(F.substring("window_until", 1, 10))
+    start = F.try_to_date(F.substring("window_since", 1, 10))
+    end = F.try_to_date(F.substring("window_until", 1, 10))
     out = items.select(
         "page_id", "landing_id", ts.alias("submitted_at_ts"),
         start.alias("window_start"), end.alias("window_end"),

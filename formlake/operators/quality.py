@@ -36,7 +36,7 @@ def reason_flags(bronze: DataFrame) -> dict[str, F.Column]:
         "bad_submitted_at": fx.parse_event_timestamp(F.col("submitted_at")).isNull(),
         "missing_landing_id": F.col("landing_id").isNull(),
         "missing_metadata": F.col("metadata").isNull(),
-        "no_answers": blank | (F.size(parsed) == 0),
+        "no_answers": blank | F.coalesce(F.size(parsed) == 0, F.lit(False)),
     }
 
 
@@ -146,16 +146,17 @@ def response_forms(bronze: DataFrame) -> DataFrame:
 
 
 def missing_required_answers(bronze: DataFrame, answers: DataFrame, questions: DataFrame) -> DataFrame:
-    """(response, required question of its form) pairs with no answer row."""
+    """Required questions of a response's form without an answer row, one row per
+    response and question; of several forms the smallest id is named."""
     required = broadcast_if_small(
         questions.where(F.col("question_required") == "True")
         .select("form_id", "question_ref").distinct()
     )
     expected = response_forms(bronze).join(required, "form_id")
     answered = answers.select("landing_id", "question_ref").distinct()
-    return expected.join(answered, ["landing_id", "question_ref"], "left_anti").select(
-        "landing_id", "form_id", "question_ref"
-    ).distinct()
+    return expected.join(answered, ["landing_id", "question_ref"], "left_anti") \
+        .groupBy("landing_id", "question_ref").agg(F.min("form_id").alias("form_id")) \
+        .select("landing_id", "form_id", "question_ref")
 
 
 def most_frequent_type(dim: DataFrame) -> DataFrame:

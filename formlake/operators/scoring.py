@@ -99,7 +99,8 @@ def lead_segments(gold: DataFrame, k: int = 6, seed: int = 7) -> DataFrame:
 
 def free_text_topics(texts: DataFrame, k: int = 8, terms: int = 8, seed: int = 7) -> DataFrame:
     """Topics of free-text answers with LDA; one row per topic with its top
-    terms and the answers whose strongest topic it is."""
+    terms and the answers whose strongest topic it is. Answers without a known
+    word have no topic."""
     from pyspark.ml import Pipeline
     from pyspark.ml.clustering import LDA
     from pyspark.ml.feature import CountVectorizer, RegexTokenizer, StopWordsRemover
@@ -107,9 +108,9 @@ def free_text_topics(texts: DataFrame, k: int = 8, terms: int = 8, seed: int = 7
 
     docs = texts.where(F.length(F.trim("text")) > 0)
     pipeline = Pipeline(stages=[
-        RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"[^\p{L}\p{N}]+", minTokenLength=3),
+        RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"[^\p{L}\p{N}]+"),
         StopWordsRemover(inputCol="tokens", outputCol="words"),
-        CountVectorizer(inputCol="words", outputCol="counts", vocabSize=5000, minDF=2.0),
+        CountVectorizer(inputCol="words", outputCol="counts", vocabSize=1 << 18, minDF=1.0),
         LDA(k=k, seed=seed, maxIter=20, featuresCol="counts", topicDistributionCol="mix"),
     ])
     model = pipeline.fit(docs)
@@ -122,7 +123,7 @@ def free_text_topics(texts: DataFrame, k: int = 8, terms: int = 8, seed: int = 7
         "topic INT, top_terms ARRAY<STRING>",
     )
     mix = vector_to_array(F.col("mix"))
-    assigned = model.transform(docs).select(
+    assigned = model.transform(docs).where(F.array_max(mix) > 0).select(
         F.array_position(mix, F.array_max(mix)).cast("int").alias("p")
     ).select((F.col("p") - 1).alias("topic")).groupBy("topic").agg(F.count(F.lit(1)).alias("answers"))
     return topic_terms.join(assigned, "topic", "left").select(

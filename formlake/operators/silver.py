@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from formlake import functions as fx
 from formlake import schemas
+from formlake.functions.urls import decode_param
 
 
 def answers_fact(bronze: DataFrame) -> DataFrame:
@@ -66,7 +67,7 @@ def decoded_attribution(submissions: DataFrame) -> DataFrame:
     """
     return submissions.select(
         "landing_id",
-        *[F.try_url_decode(F.col(c)).alias(c) for c in schemas.ATTRIBUTION_COLUMNS],
+        *[decode_param(F.col(c)).alias(c) for c in schemas.ATTRIBUTION_COLUMNS],
     )
 
 

@@ -26,6 +26,7 @@ from formlake.operators import gold, landing, silver
 from formlake.operators.ranking import latest_per_group
 from formlake.plans import common
 from formlake.sources import read_table, scan_bronze_csv, write_bronze_csv, write_parquet_overwrite
+from formlake.sources.tables import if_present
 
 
 # Versioned targets ----------------------------------------------------------------
@@ -42,11 +43,8 @@ class VersionedTable:
         return posixpath.join(self.path, "_log")
 
     def committed(self) -> list[dict]:
-        try:
-            rows = self.spark.read.text(self._log_dir()).collect()
-        except Exception:
-            return []
-        entries = [json.loads(r[0]) for r in rows]
+        log = if_present(lambda: self.spark.read.text(self._log_dir()))
+        entries = [json.loads(r[0]) for r in log.collect()] if log else []
         return sorted(entries, key=lambda e: e["version"])
 
     def current(self) -> DataFrame | None:
@@ -91,7 +89,7 @@ def medallion_daily_run(spark: SparkSession, root: str, run_date: str = "2025-03
     day = dt.date.fromisoformat(run_date)
     pages = read_table(spark, root, "form_pages").where(F.col("window_until").startswith(run_date))
     items = silver.daily_window(landing.flatten_response_pages(pages), day)
-    cutoff = dt.datetime.combine(day + dt.timedelta(days=1), dt.time())
+    cutoff = dt.datetime.combine(day + dt.timedelta(days=1), dt.time(), dt.timezone.utc)
     defs = read_table(spark, root, "form_definitions").where(F.col("fetched_at") < F.lit(cutoff))
     responses_csv = f"{out}/bronze/responses"
     questions_csv = f"{out}/bronze/questions"
@@ -134,10 +132,8 @@ def backfill_days_restartable(spark: SparkSession, root: str, out: str | None =
         "run_date", F.to_date(fx.parse_ingest_timestamp(F.col("ingested_at")))
     ).where(F.col("run_date").isNotNull())
     done_dir = f"{out}/_finished_days"
-    try:
-        done = {r[0] for r in spark.read.parquet(done_dir).collect()}
-    except Exception:
-        done = set()
+    finished = if_present(lambda: spark.read.parquet(done_dir))
+    done = {r[0] for r in finished.collect()} if finished else set()
     pending = bronze.where(~F.col("run_date").isin(list(done))) if done else bronze
     answers = pending.select("run_date", F.posexplode(fx.parse_answers(F.col("answers"))).alias("answer_pos", "a"),
                              "landing_id")

@@ -9,7 +9,9 @@ be exchanged as headed CSV, the form service's export format.
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from formlake import schemas
@@ -50,6 +52,17 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return reader.parquet(table_path(root, name))
 
 
+def if_present(load: Callable[[], DataFrame]) -> DataFrame | None:
+    """What ``load`` reads, or None when its path doesn't exist yet. Any other
+    failure is raised: a storage error must not pass for an empty table."""
+    try:
+        return load()
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 def write_parquet_overwrite(df: DataFrame, path: str, partition_by: list[str] | None = None,
                             dynamic: bool = False) -> None:
     """Replace a table. With ``dynamic`` only the partitions present in ``df``

@@ -46,8 +46,23 @@ def output_dir(spark: SparkSession, root: str, *parts: str) -> str:
     Different input roots get different folders, so jobs over two datasets
     never overwrite each other's output.
     """
-    digest = hashlib.sha1(root.rstrip("/").encode("utf-8")).hexdigest()[:12]
-    return posixpath.join(shared_dir(spark), "formlake", digest, *parts)
+    return posixpath.join(shared_dir(spark), "formlake", _digest(root), *parts)
+
+
+def _digest(root: str) -> str:
+    return hashlib.sha1(root.rstrip("/").encode("utf-8")).hexdigest()[:12]
+
+
+def history_dir(spark: SparkSession, root: str, *parts: str) -> str:
+    """Folder for a table that later applications carry on with.
+
+    ``spark.formlake.warehouse`` names a lasting shared folder. Without it the
+    table lives, like other outputs, as long as the application.
+    """
+    warehouse = spark.conf.get("spark.formlake.warehouse", None)
+    if not warehouse:
+        return output_dir(spark, root, "history", *parts)
+    return posixpath.join(warehouse, _digest(root), *parts)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -193,6 +193,35 @@ def clean_leads(wide: DataFrame, plus_only: bool = False) -> DataFrame:
     return wide.select(*out)
 
 
+def daily_contacts(answers: DataFrame, submissions: DataFrame, labels: DataFrame) -> DataFrame:
+    """Email, phone and times of each day's responses, as gold over that day
+    alone has them: ``run_date, landing_id, email, phone, submitted_at_ts,
+    ingested_at_ts``.
+
+    ``answers`` and ``submissions`` carry a ``run_date``. Several questions can
+    be labelled as an email; the one a day's responses answer most often gives
+    that day's column, so it may change from day to day. All days are worked
+    out in one pass, and only contact answers are kept, not the whole pivot.
+    """
+    name = F.lower(F.coalesce(F.when(F.col("label") != "", F.col("label")), F.col("question_ref")))
+    asked = answers.where(F.col("question_ref").isNotNull()) \
+        .groupBy("run_date", "question_ref").agg((-F.count(F.lit(1))).alias("n")) \
+        .join(labels.select("question_ref", "label"), "question_ref", "left").withColumn("name", name)
+    chosen = asked.groupBy("run_date").agg(*(
+        F.min(F.when(F.col("name") == k, F.struct("n", "question_ref")))["question_ref"].alias(f"{k}_ref")
+        for k in CONTACT_KEYS))
+
+    def first_value(key: str):
+        given = (F.col("question_ref") == F.col(f"{key}_ref")) & F.col("answer_value").isNotNull()
+        return F.min(F.when(given, F.struct("answer_pos", "answer_value")))["answer_value"].alias(key)
+
+    # One row per calendar day: a bounded broadcast.
+    found = answers.join(F.broadcast(chosen), "run_date").groupBy("run_date", "landing_id") \
+        .agg(*(first_value(k) for k in CONTACT_KEYS)).withColumn("phone", fx.strip_phone_prefix(F.col("phone")))
+    times = submissions.select("run_date", "landing_id", "submitted_at_ts", "ingested_at_ts")
+    return found.join(times, ["run_date", "landing_id"], "left")
+
+
 def recency_order():
     return [F.col(c).desc_nulls_last() for c in RECENCY_ORDER]
 

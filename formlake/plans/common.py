@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from formlake.config import output_dir, use_utc
 from formlake.operators import gold, silver
 from formlake.sources import read_table, scan_silver_tables, write_parquet_overwrite
+from formlake.sources.staging import stage
 
 _lock = threading.Lock()
 _silver_written: dict[tuple[str, str], str] = {}
@@ -38,7 +39,9 @@ def bronze_questions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_silver(bronze: DataFrame, questions: DataFrame, silver_dir: str) -> None:
-    """Write the three silver tables, replacing what was there."""
+    """Write the three silver tables, replacing what was there. Responses are
+    read once and stored as columns, from which both facts are built."""
+    bronze = stage(bronze, "bronze-responses")
     write_parquet_overwrite(silver.answers_fact(bronze), f"{silver_dir}/form_answers_f")
     write_parquet_overwrite(silver.submissions_fact(bronze), f"{silver_dir}/form_submissions_f")
     write_parquet_overwrite(silver.questions_dim(questions), f"{silver_dir}/form_questions_d")

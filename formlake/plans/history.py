@@ -21,11 +21,12 @@ from pyspark.sql import functions as F
 
 from formlake import functions as fx
 from formlake import schemas
-from formlake.config import output_dir, use_utc
+from formlake.config import history_dir, output_dir, use_utc
 from formlake.operators import gold, landing, silver
 from formlake.operators.ranking import latest_per_group
 from formlake.plans import common
 from formlake.sources import read_table, scan_bronze_csv, write_bronze_csv, write_parquet_overwrite
+from formlake.sources.staging import stage
 from formlake.sources.tables import if_present
 
 
@@ -118,6 +119,23 @@ def gold_schema() -> str:
 
 # Restartable backfill -------------------------------------------------------------------
 
+def with_run_date(bronze: DataFrame) -> DataFrame:
+    """Add the UTC ingest date; rows without one belong to no day and go."""
+    return bronze.withColumn("run_date", F.to_date(fx.parse_ingest_timestamp(F.col("ingested_at")))) \
+        .where(F.col("run_date").isNotNull())
+
+
+def dated_answers(bronze: DataFrame) -> DataFrame:
+    """Answer rows with the ``run_date`` of their response."""
+    answers = bronze.select("run_date", F.posexplode(fx.parse_answers(F.col("answers"))).alias("answer_pos", "a"),
+                            "landing_id")
+    return answers.select(
+        "landing_id", F.col("a.field.id").alias("question_id"), F.col("a.field.ref").alias("question_ref"),
+        F.col("a.type").alias("answer_type"), fx.answer_value(F.col("a")).alias("answer_value"),
+        F.col("answer_pos").cast("int").alias("answer_pos"), "run_date",
+    )
+
+
 def backfill_days_restartable(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Silver for every ingest day, partitioned by run date, resumable.
 
@@ -127,21 +145,13 @@ def backfill_days_restartable(spark: SparkSession, root: str, out: str | None =
     same partitions.
     """
     use_utc(spark)
-    out = out or output_dir(spark, root, "backfill")
-    bronze = common.bronze_responses(spark, root).withColumn(
-        "run_date", F.to_date(fx.parse_ingest_timestamp(F.col("ingested_at")))
-    ).where(F.col("run_date").isNotNull())
+    out = out or history_dir(spark, root, "backfill")
+    bronze = with_run_date(common.bronze_responses(spark, root))
     done_dir = f"{out}/_finished_days"
     finished = if_present(lambda: spark.read.parquet(done_dir))
     done = {r[0] for r in finished.collect()} if finished else set()
     pending = bronze.where(~F.col("run_date").isin(list(done))) if done else bronze
-    answers = pending.select("run_date", F.posexplode(fx.parse_answers(F.col("answers"))).alias("answer_pos", "a"),
-                             "landing_id")
-    answers = answers.select(
-        "landing_id", F.col("a.field.id").alias("question_id"), F.col("a.field.ref").alias("question_ref"),
-        F.col("a.type").alias("answer_type"), fx.answer_value(F.col("a")).alias("answer_value"),
-        F.col("answer_pos").cast("int").alias("answer_pos"), "run_date",
-    )
+    answers = dated_answers(pending)
     subs = pending.select(*silver.submission_columns(), "run_date")
     write_parquet_overwrite(answers, f"{out}/form_answers_f", ["run_date"], dynamic=True)
     write_parquet_overwrite(subs, f"{out}/form_submissions_f", ["run_date"], dynamic=True)
@@ -180,7 +190,7 @@ def merge_exports(current: DataFrame | None, batch: DataFrame) -> DataFrame:
 
 def _merge_days(spark: SparkSession, root: str, out: str | None) -> DataFrame:
     use_utc(spark)
-    out = out or output_dir(spark, root, "upserts", "kept_exports")
+    out = out or history_dir(spark, root, "kept_exports")
     table = VersionedTable(spark, out)
     bronze = common.bronze_responses(spark, root)
     stamped = bronze.withColumn("_day", F.to_date(fx.parse_ingest_timestamp(F.col("ingested_at"))))
@@ -220,6 +230,10 @@ def upsert_answers_fact(spark: SparkSession, root: str, out: str | None = None)
 
 # Lead table across days -------------------------------------------------------------
 
+LEAD_TABLE = ("email STRING, phone STRING, landing_id STRING, submitted_at_ts TIMESTAMP, "
+              "first_day DATE, days_seen INT")
+
+
 def _daily_cleaned(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned wide responses tagged with their ingest day (rows without one dropped)."""
     a, s, d = common.silver_tables(spark, root)
@@ -227,24 +241,43 @@ def _daily_cleaned(spark: SparkSession, root: str) -> DataFrame:
     return cleaned.withColumn("_day", F.to_date("ingested_at_ts"))
 
 
-def upsert_lead_table(spark: SparkSession, root: str) -> DataFrame:
-    """The lead table after merging every day's gold by contact.
+def merge_leads(current: DataFrame | None, daily: DataFrame) -> DataFrame:
+    """Merge the contacts of days not merged before into the lead table.
 
-    Each day's gold keeps a contact's newest response of that day; merging
-    keeps the newest over all days, so the result equals one pass keeping
-    the newest per (contact) across all rows, computed here from the
-    per-(contact, day) winners.
+    A contact keeps its newest response; equal ones keep what is there.
     """
-    cleaned = _daily_cleaned(spark, root).where(F.col("_day").isNotNull())
-    slim = cleaned.select("email", "phone", "_day", "submitted_at_ts", "landing_id", "ingested_at_ts")
-    daily = latest_per_group(slim, ["email", "phone", "_day"], gold.RECENCY_ORDER)
-    merged = daily.groupBy("email", "phone").agg(
-        F.max(F.struct(*[F.col(c) for c in gold.RECENCY_ORDER])).alias("best"),
-        F.min("_day").alias("first_day"),
-        F.count(F.lit(1)).cast("int").alias("days_seen"),
-    )
-    return merged.select("email", "phone", F.col("best.landing_id").alias("landing_id"),
-                         F.col("best.submitted_at_ts").alias("submitted_at_ts"), "first_day", "days_seen")
+    rows = daily.groupBy(*gold.CONTACT_KEYS, "run_date").agg(F.max(F.struct(*gold.RECENCY_ORDER)).alias("best")) \
+        .select(*gold.CONTACT_KEYS, "best", F.col("run_date").alias("first_day"), F.lit(1).alias("days_seen"))
+    if current is not None:
+        rows = rows.unionByName(current.select(
+            *gold.CONTACT_KEYS, F.struct(*gold.RECENCY_ORDER).alias("best"), "first_day", "days_seen"))
+    return rows.groupBy(*gold.CONTACT_KEYS).agg(
+        F.max("best").alias("best"), F.min("first_day").alias("first_day"),
+        F.sum("days_seen").cast("int").alias("days_seen"),
+    ).select(*gold.CONTACT_KEYS, "best.*", "first_day", "days_seen")
+
+
+def upsert_lead_table(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The stored lead table after merging every day's gold by contact.
+
+    Each day's contacts come from that day's responses alone. Days already
+    merged are skipped, so a replay or restart changes nothing.
+    """
+    use_utc(spark)
+    table = VersionedTable(spark, out or history_dir(spark, root, "leads"))
+    bronze = common.bronze_responses(spark, root)
+    done = table.batches()
+    pending = [d for d in ingest_days(bronze) if d.isoformat() not in done]
+    if pending:
+        rows = with_run_date(bronze).where(F.col("run_date").isin(pending))
+        labels = gold.question_label_map(silver.questions_dim(common.bronze_questions(spark, root)))
+        answers = stage(dated_answers(rows), "dated-answers")
+        daily = gold.daily_contacts(answers, rows.select(*silver.submission_columns(), "run_date"), labels)
+        table.commit(merge_leads(table.current(), daily), [d.isoformat() for d in pending])
+    leads = table.current()
+    if leads is None:
+        return spark.createDataFrame([], LEAD_TABLE)
+    return leads.select("email", "phone", "landing_id", "submitted_at_ts", "first_day", "days_seen")
 
 
 def lead_history_scd2(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from formlake import functions as fx
@@ -132,6 +132,32 @@ def gold_column_names(answers: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
+def column_names_by_day(answers: DataFrame, labels: DataFrame) -> DataFrame:
+    """Gold's columns as each day's answers alone would give them, and how they
+    changed since the day before that has answers: ``ingest_date,
+    column_names, added, removed``, all sorted.
+
+    ``answers`` carry a ``run_date``. Counts per question and day are small;
+    the names of one day are given out in one task.
+    """
+    base = F.coalesce(F.when(F.col("label") != "", F.col("label")), F.col("question_ref"))
+    asked = answers.groupBy("run_date", "question_ref").agg(F.count(F.lit(1)).alias("answer_rows")) \
+        .join(labels.select("question_ref", "label"), "question_ref", "left") \
+        .select("run_date", "question_ref", "answer_rows", base.alias("base_name"))
+
+    def name_day(pdf):
+        refs = pdf[pdf["question_ref"].notna()][["question_ref", "answer_rows", "base_name"]]
+        names = assign_column_names(list(refs.itertuples(index=False, name=None)))
+        return pdf.head(1)[["run_date"]].assign(column_names=[sorted(names.values())])
+
+    days = asked.groupBy("run_date").applyInPandas(name_day, "run_date DATE, column_names ARRAY<STRING>")
+    # One row per calendar day: a window over all of them is small.
+    before = F.coalesce(F.lag("column_names").over(Window.orderBy("run_date")), F.array().cast("array<string>"))
+    return days.withColumn("before", before).select(
+        F.col("run_date").alias("ingest_date"), "column_names",
+        F.array_except("column_names", "before").alias("added"), F.array_except("before", "column_names").alias("removed"))
+
+
 def column_plan(names_df: DataFrame) -> list[tuple[str, str]]:
     """(ref, column_name) pairs in gold column order (ascending ref)."""
     rows = names_df.select("question_ref", "column_name", "column_position").collect()

@@ -60,14 +60,15 @@ def latest_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[str],
 
 def rank_within_groups(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
                        rank_col: str = "rank", size_col: str | None = None,
-                       num_partitions: int | None = None) -> DataFrame:
+                       num_partitions: int | None = None, weight: str | None = None) -> DataFrame:
     """Add ``rank_col`` (1, 2, ... in ``order`` within each group of ``keys``)
     and optionally ``size_col`` (the group's row count).
 
     ``order`` holds sort expressions such as ``F.col("t").desc_nulls_last()``.
     Rows tied on every ``order`` expression get consecutive ranks in an
-    unspecified order. The intermediate is checkpointed so that both passes
-    see the same partitioning.
+    unspecified order. With ``weight`` a row counts as often as that column
+    says, and its rank is that of its last copy. The intermediate is
+    checkpointed so that both passes see the same partitioning.
     """
     spark = df.sparkSession
     n = num_partitions or shuffle_partitions(spark)
@@ -78,9 +79,10 @@ def rank_within_groups(df: DataFrame, keys: Sequence[str], order: Sequence[Colum
     )
     w = Window.partitionBy("_part", *key_cols).orderBy(*order)
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    times = col(weight) if weight else F.lit(1)
     local = (
-        ranged.withColumn("_local_rank", F.row_number().over(w))
-        .withColumn("_local_size", F.count(F.lit(1)).over(whole))
+        ranged.withColumn("_local_rank", F.sum(times).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn("_local_size", F.sum(times).over(whole))
         .checkpoint(eager=True)
     )
 
@@ -128,7 +130,28 @@ def rank_within_groups(df: DataFrame, keys: Sequence[str], order: Sequence[Colum
     # At most two rows per partition: a bounded broadcast.
     joined = local.join(F.broadcast(fix), cond, "left")
     out = [local[quote(c)] for c in df.columns]
-    out.append((F.col("_local_rank") + F.coalesce(F.col("_offset"), F.lit(0))).cast("int").alias(rank_col))
+    out.append((F.col("_local_rank") + F.coalesce(F.col("_offset"), F.lit(0))).cast("long" if weight else "int").alias(rank_col))
     if size_col:
         out.append(F.coalesce(F.col("_total"), F.col("_local_size")).cast("long").alias(size_col))
     return joined.select(*out)
+
+
+def ordered_values(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Distinct values per group with running counts: ``keys, value, n, upto,
+    total``. ``median`` and ``value_at`` read exact quantiles from them.
+
+    Equal values are counted before the shuffle and the rest is ranked over
+    several tasks, so no task holds all values of a large group.
+    """
+    counts = df.where(col(value).isNotNull()).groupBy(*map(col, [*keys, value])).agg(F.count(F.lit(1)).alias("n"))
+    return rank_within_groups(counts, keys, [col(value).asc()], "upto", "total", weight="n")
+
+
+def value_at(value: str, rank: str) -> Column:
+    """Aggregate over ``ordered_values``: the value at a rank from 1 to ``total``."""
+    return F.min(F.when(F.col("upto") >= F.expr(rank), col(value)))
+
+
+def median(value: str) -> Column:
+    """Aggregate over ``ordered_values``: the middle value, or the mean of the two middle ones."""
+    return 0.5 * value_at(value, "(total + 1) div 2") + 0.5 * value_at(value, "total div 2 + 1")

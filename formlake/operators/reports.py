@@ -1,9 +1,8 @@
 """Lead and response reports.
 
 Reports aggregate with ``groupBy`` (partial aggregation before the shuffle).
-Shares of a global total use an empty window over the already aggregated
-groups, whose number is bounded by the reported dimension (countries,
-funding answers), never by the number of leads.
+Shares of a global total divide by a one-row aggregate. Exact medians are read
+from values ranked over several tasks, so a large group stays spread out.
 """
 
 from __future__ import annotations
@@ -14,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from formlake import functions as fx
-from formlake.operators.ranking import col
+from formlake.operators.ranking import col, median, ordered_values, value_at
 
 
 def optional_text(df: DataFrame, name: str) -> F.Column:
@@ -24,8 +23,10 @@ def optional_text(df: DataFrame, name: str) -> F.Column:
 
 def with_share(grouped: DataFrame, count_col: str, share_col: str = "share",
                by: Sequence[str] = ()) -> DataFrame:
-    w = Window.partitionBy(*[F.col(c) for c in by])
-    return grouped.withColumn(share_col, F.col(count_col) / F.sum(count_col).over(w))
+    """Add each row's part of the total, or of its group's total with ``by``."""
+    total = F.sum(count_col)
+    total = total.over(Window.partitionBy(*by)) if by else grouped.select(total).scalar()
+    return grouped.withColumn(share_col, F.col(count_col) / total)
 
 
 def leads_by_source(gold: DataFrame) -> DataFrame:
@@ -87,9 +88,9 @@ def valid_incomes(gold: DataFrame) -> DataFrame:
 
 
 def median_income_by_country(gold: DataFrame) -> DataFrame:
-    return valid_incomes(gold).groupBy("country_final").agg(
-        F.count(F.lit(1)).alias("leads_with_income"),
-        F.percentile("income", 0.5).alias("median_income"),
+    return ordered_values(valid_incomes(gold), ["country_final"], "income").groupBy("country_final").agg(
+        F.max("total").alias("leads_with_income"),
+        median("income").alias("median_income"),
         F.min("income").alias("min_income"),
         F.max("income").alias("max_income"),
     )
@@ -102,15 +103,14 @@ def income_outliers(gold: DataFrame, min_group: int = 5, cutoff: float = 5.0) ->
 
     incomes = valid_incomes(gold)
     medians = broadcast_if_small(
-        incomes.groupBy("country_final").agg(
-            F.count(F.lit(1)).alias("n"), F.percentile("income", 0.5).alias("median_income")
-        ).where(F.col("n") >= min_group)
+        ordered_values(incomes, ["country_final"], "income").where(F.col("total") >= min_group)
+        .groupBy("country_final").agg(median("income").alias("median_income"))
     )
     dev = incomes.join(medians, incomes["country_final"].eqNullSafe(medians["country_final"])) \
         .select(incomes["landing_id"], incomes["country_final"], "income", "median_income",
                 F.abs(F.col("income") - F.col("median_income")).alias("dev"))
     mads = broadcast_if_small(
-        dev.groupBy("country_final").agg(F.percentile("dev", 0.5).alias("mad"))
+        ordered_values(dev, ["country_final"], "dev").groupBy("country_final").agg(median("dev").alias("mad"))
     )
     scored = dev.join(mads, dev["country_final"].eqNullSafe(mads["country_final"])).select(
         dev["landing_id"], dev["country_final"], F.col("income").alias("annual_income"),
@@ -150,14 +150,12 @@ def completion_seconds(kept: DataFrame) -> F.Column:
 
 
 def completion_time_by_form(kept: DataFrame) -> DataFrame:
-    rows = kept.select("form_id", completion_seconds(kept).alias("seconds")).where(
-        F.col("seconds").isNotNull()
-    )
-    return rows.groupBy("form_id").agg(
-        F.count(F.lit(1)).alias("responses"),
-        F.percentile("seconds", 0.5).alias("median_seconds"),
-        F.expr("percentile_disc(0.9) WITHIN GROUP (ORDER BY seconds)").alias("p90_seconds"),
-        F.avg("seconds").alias("mean_seconds"),
+    rows = kept.select("form_id", completion_seconds(kept).alias("seconds"))
+    return ordered_values(rows, ["form_id"], "seconds").groupBy("form_id").agg(
+        F.max("total").alias("responses"),
+        median("seconds").alias("median_seconds"),
+        value_at("seconds", "(9 * total + 9) div 10").alias("p90_seconds"),
+        (F.sum(F.col("seconds") * F.col("n")) / F.sum("n")).alias("mean_seconds"),
     )
 
 
@@ -191,13 +189,11 @@ def device_breakdown(kept: DataFrame) -> DataFrame:
         F.col("meta.platform").alias("platform"), F.col("meta.browser").alias("browser"),
         completion_seconds(kept).alias("seconds"),
     )
-    grouped = rows.groupBy("platform", "browser").agg(
-        F.count(F.lit(1)).alias("responses"),
-        F.percentile("seconds", 0.5).alias("median_seconds"),
-    )
-    return with_share(grouped, "responses").select(
-        "platform", "browser", "responses", "share", "median_seconds"
-    )
+    device = ["platform", "browser"]
+    grouped = with_share(rows.groupBy(*device).agg(F.count(F.lit(1)).alias("responses")), "responses").alias("g")
+    medians = ordered_values(rows, device, "seconds").groupBy(*device).agg(median("seconds").alias("median_seconds")).alias("m")
+    same = [F.col(f"g.{c}").eqNullSafe(F.col(f"m.{c}")) for c in device]
+    return grouped.join(medians, same, "left").select("g.*", "median_seconds")
 
 
 def referrer_host_counts(kept: DataFrame) -> DataFrame:

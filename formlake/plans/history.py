@@ -166,6 +166,13 @@ def backfill_days_restartable(spark: SparkSession, root: str, out: str | None =
     )
 
 
+def gold_schema_drift(spark: SparkSession, root: str) -> DataFrame:
+    """How the set of gold columns changes from one ingest day to the next."""
+    answers = dated_answers(with_run_date(common.bronze_responses(spark, root)))
+    labels = gold.question_label_map(silver.questions_dim(common.bronze_questions(spark, root)))
+    return gold.column_names_by_day(answers, labels)
+
+
 # Cumulative facts merged by landing id --------------------------------------------------
 
 KEPT_ORDER = ["_ingested_ts", "answers"]

@@ -63,3 +63,30 @@ def test_stream_hourly_watermark_splits_rows(spark, scratch):
     # D was submitted 2025-02-20, before the watermark of its day (03-05 12:00 minus 48 h).
     assert [r["landing_id"] for r in late_rows] == ["D"]
     assert counted + len(late_rows) == 5
+
+
+def test_watermark_of_a_day_split_over_batches(spark, scratch):
+    """Days 1 and 2 come in two files each; every file is a batch of its own."""
+    def row(name, submitted, ingested):
+        return name, None, f"2025-03-{submitted}:00Z", ingested and f"2025-03-{ingested} 23:00:00", None, "[]"
+
+    files = [
+        [row("a", "01T10:10", "01")], [row("b", "01T10:50", "01"), row("late day 1", "01T09:00", "01")],
+        [row("c", "05T08:00", "05")],
+        # Before day 5's own times less the delay, but not before day 1's: still on time.
+        [row("d", "01T11:30", "05"), row("e", "01T10:59", "05")],
+        [row("f", "03T07:00", "06"), row("g", "06T00:00", "06"), row("h", "04T08:00", "06")], [row("i", "04T07:59", None)],
+    ]
+    for i, rows in enumerate(files):
+        spark.createDataFrame(rows, schemas.BRONZE_RESPONSES).coalesce(1).write.parquet(f"{scratch}/in/{i}")
+    hourly, late = jobs.stream_hourly_submissions(spark, f"{scratch}/in/*", f"{scratch}/out", 48, files_per_batch=1)
+    assert {str(r.window_start)[8:13]: r.submissions for r in hourly.collect()} == {
+        "01 09": 1, "01 10": 3, "01 11": 1, "05 08": 1, "06 00": 1, "04 08": 1, "04 07": 1}
+    assert {r.landing_id: str(r.watermark)[8:16] for r in late.collect()} == {"f": "03 08:00"}
+    closed = spark.read.parquet(f"{scratch}/out/hourly")
+    assert {str(r.window_start)[8:13] for r in closed.collect()} == {"01 09", "01 10", "01 11"}
+
+    # The stream goes on after a stop, and closes what has become final.
+    spark.createDataFrame([row("j", "12T00:00", "12")], schemas.BRONZE_RESPONSES).coalesce(1).write.parquet(f"{scratch}/in/9")
+    hourly, late = jobs.stream_hourly_submissions(spark, f"{scratch}/in/*", f"{scratch}/out", 48, files_per_batch=1)
+    assert sum(r.submissions for r in hourly.collect()) == 10 and late.count() == 1

@@ -3,9 +3,9 @@ clean contact fields and keep the latest response per contact.
 
 Shuffles: the pivot aggregates twice (by response and question, then by
 response), both with map-side partial aggregation so a hot key collapses
-before the exchange; the join to submissions reuses the pivot's partitioning
-on ``landing_id``; deduplication is one more partial aggregation on
-(email, phone). The only driver-side data is the list of answered question
+before the exchange; the join to submissions reuses that partitioning on
+``landing_id``; choosing each contact's newest response is one more partial
+aggregation on (email, phone), done before answers become columns. The only driver-side data is the list of answered question
 refs with their labels, which is bounded by the number of questions.
 """
 
@@ -275,20 +275,37 @@ def latest_per_contact(cleaned: DataFrame, keep_anonymous: bool = False) -> Data
     )
 
 
-def dedupe_contacts(cleaned: DataFrame, keep_anonymous: bool = False) -> DataFrame:
-    """Whole newest row per (email, phone); older answers are not merged in."""
-    if not keep_anonymous:
-        return latest_per_group(cleaned, CONTACT_KEYS, RECENCY_ORDER)
-    known, anonymous = _split_anonymous(cleaned)
-    return latest_per_group(known, CONTACT_KEYS, RECENCY_ORDER).unionByName(anonymous)
-
-
 def gold_leads(answers: DataFrame, submissions: DataFrame, dim: DataFrame,
                keep_anonymous: bool = False, plus_only: bool = False) -> DataFrame:
-    """Silver -> gold lead table: one readable row per contact."""
-    names = gold_column_names(answers, question_label_map(dim))
-    wide = wide_responses(answers, submissions, column_plan(names))
-    return dedupe_contacts(clean_leads(wide, plus_only), keep_anonymous)
+    """Silver -> gold lead table: one readable row per contact.
+
+    The newest response of each contact is chosen while its answers are still
+    one small map; only chosen responses get a column per question.
+    """
+    plan = column_plan(gold_column_names(answers, question_label_map(dim)))
+    responses = answers_by_response(answers).join(
+        submissions.select("landing_id", *schemas.SUBMISSION_COLUMNS), "landing_id", "left")
+    newest = newest_responses(responses, plan, keep_anonymous, plus_only)
+    wide = newest.select("landing_id", *[F.col("by_ref").getItem(ref).alias(name) for ref, name in plan],
+                         *schemas.SUBMISSION_COLUMNS)
+    return clean_leads(wide, plus_only)
+
+
+def newest_responses(responses: DataFrame, plan: Sequence[tuple[str, str]],
+                     keep_anonymous: bool = False, plus_only: bool = False) -> DataFrame:
+    """The rows of ``responses`` (answers as a map ``by_ref``) that gold keeps.
+
+    Rows tied on all of ``RECENCY_ORDER`` are told apart by a hash of the rest.
+    """
+    refs = {name.lower(): ref for ref, name in plan}
+    email, phone = (F.col("by_ref").getItem(refs[k]) if k in refs else F.lit(None).cast("string") for k in CONTACT_KEYS)
+    rest = [c for c in schemas.SUBMISSION_COLUMNS if c not in RECENCY_ORDER]
+    tie = F.xxhash64(F.sort_array(F.map_entries("by_ref")), *rest)
+    rows = responses.select(email.alias("email"), fx.strip_phone_prefix(phone, plus_only).alias("phone"),
+                            F.struct(*responses.columns).alias("row"), F.struct(*RECENCY_ORDER, tie.alias("tie")).alias("age"))
+    known, anonymous = _split_anonymous(rows) if keep_anonymous else (rows, None)
+    newest = known.groupBy(*CONTACT_KEYS).agg(F.max_by("row", "age").alias("row")).select("row.*")
+    return newest if anonymous is None else newest.unionByName(anonymous.select("row.*"))
 
 
 def renamed_wide(answers: DataFrame, submissions: DataFrame, dim: DataFrame) -> DataFrame:

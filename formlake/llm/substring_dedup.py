@@ -3,7 +3,6 @@ partitioned on their prefixes."""
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np

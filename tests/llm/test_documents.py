@@ -122,11 +122,12 @@ def test_repeated_lines(docs, texts, depth):
         lines = (t or "").split("\n")
         full = [k for k, x in enumerate(lines) if WORD.search(x)]
         gone = set()
-        for k in range(len(full) - depth + 1):
-            run = tuple(lines[x] for x in full[k:k + depth])
-            if run in seen:
-                gone.update(full[k:k + depth])
-            seen.add(run)
+        for size in range(1, depth + 1):
+            for k in range(len(full) - size + 1):
+                run = tuple(lines[x] for x in full[k:k + size])
+                if run in seen and (size == depth or len(WORD.findall("\n".join(run))) >= 50):
+                    gone.update(full[k:k + size])
+                seen.add(run)
         expected[i] = (None if t is None else "\n".join(x for k, x in enumerate(lines) if k not in gone), len(gone))
     left = line_dedup.drop_repeated_lines(docs, depth)
     assert left.columns == [*docs.columns, "n_lines_removed"]
@@ -134,6 +135,16 @@ def test_repeated_lines(docs, texts, depth):
     assert len(rows) == len(texts) + 1 and {r.doc_id: (r.text, r.n_lines_removed) for r in rows} == expected
 
 
+def test_long_repeats_of_few_lines(spark):
+    # Made-up lines: runs of one to three lines with 50 or more words, and shorter ones that stay.
+    one, two, three = passage(0, 50), [passage(100, 25), passage(200, 25)], [passage(300, 20), passage(400, 20), passage(500, 20)]
+    han, short = "".join(map(chr, range(0x4E00, 0x4E32))), [passage(600, 24), passage(700, 25)]
+    runs = [[one], two, three, [han], short, [one, "tail"]]
+    rows = [(i, "\n".join([f"start {i}", *run, f"end {i}"])) for i, run in enumerate(runs + runs)]
+    left = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"), 4)
+    assert [r.n_lines_removed for r in left.orderBy("doc_id").collect()] == [0, 0, 0, 0, 0, 1, 1, 2, 3, 1, 0, 2]
+
+
 def test_quality_counts(docs, texts):
     def count(t):
         words, lines = WORD.findall(t or ""), [x for x in (t or "").split("\n") if WORD.search(x)]

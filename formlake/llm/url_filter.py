@@ -62,6 +62,11 @@ def spread(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, toleran
     """Personalised PageRank of ``trust`` along links and of ``distrust``
     against them, in one walk: ``host, trust, distrust``.
 
+    A blocked host deals its distrust out among all that link to it, so each of
+    many gets little. ``distrust`` is therefore at least the share of a host's
+    own links that lead to blocked hosts, damped by each step, which doesn't
+    depend on how many others link there.
+
     ``seeds`` has ``host, trust, distrust`` from 0 to 1. Trust flows from a
     host to those it links to; distrust flows back to hosts that link to a
     blocked one. Every step shrinks the change by ``damping`` at least, so the
@@ -71,7 +76,9 @@ def spread(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, toleran
         .unionByName(links.select(F.lit("distrust").alias("kind"), F.col("dst").alias("host"), F.col("src").alias("to"), "n"))
     total = arcs.groupBy("kind", "host").agg(F.sum("n").alias("total"))
     arcs = stage(arcs.join(total, ["kind", "host"]).select("kind", "host", "to", (F.col("n") / F.col("total")).alias("part")), "arcs")
-    start = seeds.select("host", F.explode(F.create_map(F.lit("trust"), "trust", F.lit("distrust"), "distrust")).alias("kind", "score")) \
+    arcs = arcs.unionByName(arcs.where("kind = 'trust'").select(F.lit("company").alias("kind"), F.col("to").alias("host"), F.col("host").alias("to"), "part"))
+    start = seeds.select("host", F.explode(F.create_map(
+        F.lit("trust"), "trust", F.lit("distrust"), "distrust", F.lit("company"), "distrust")).alias("kind", "score")) \
         .where("score > 0").select("kind", "host", (F.col("score") * (1 - damping)).alias("score"))
     start = stage(start, "host-seeds")
     scores, change = start, 1.0
@@ -83,7 +90,8 @@ def spread(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, toleran
         change = added.agg(F.max("score")).first()[0] or 0.0
         scores = stage(scores.unionByName(added).groupBy("kind", "host").agg(F.sum("score").alias("score")), "host-scores")
     return scores.groupBy("host").agg(*(
-        F.coalesce(F.max(F.when(F.col("kind") == k, F.col("score"))), F.lit(0.0)).alias(k) for k in ("trust", "distrust")))
+        F.coalesce(F.max(F.when(F.col("kind").isin(kinds), F.col("score"))), F.lit(0.0)).alias(kinds[0])
+        for kinds in (["trust"], ["distrust", "company"])))
 
 
 def filter_urls(pages: DataFrame, rules: tuple = RULES, block_at: float = BLOCK_AT,

@@ -63,3 +63,12 @@ def test_distrust_flows_back_along_links(spark):
     got = {r.page_id: r for r in url_filter.filter_urls(pages).collect()}
     assert [got[i].verdict for i in range(1, 6)] == ["block", "block", "allow", "allow", "allow"]
     assert got[4].trust > 0 and got[5].trust == 0 and got[2].distrust > 0
+
+
+def test_each_of_many_linkers_is_blocked(spark):
+    # Made-up sites: 100 hosts link to a blocked one only, another mostly elsewhere.
+    link = "<a href='http://bad.com/de/'>x</a>"
+    rows = [(i, f"http://shop{i}.net/", link) for i in range(100)]
+    rows += [(100, "http://bad.com/de/1", ""), (101, "http://wiki.net/", link + "".join(f"<a href=http://site{i}.net/>" for i in range(20)))]
+    got = {r.page_id: r.verdict for r in url_filter.filter_urls(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: "allow" if i == 101 else "block" for i in range(102)}

@@ -17,7 +17,7 @@ RULES = (
     ("com/fr/", "allow"),
     ("com/de/", "block"),
 )
-#: Share of a host's score that it passes on, and the change that ends the walk.
+#: Share of a host's score that it passes on, and the total change that ends the walk.
 DAMPING, TOLERANCE = 0.7, 1e-3
 #: A host is blocked when its distrust reaches this and exceeds its trust.
 BLOCK_AT = 0.05
@@ -69,8 +69,10 @@ def spread(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, toleran
 
     ``seeds`` has ``host, trust, distrust`` from 0 to 1. Trust flows from a
     host to those it links to; distrust flows back to hosts that link to a
-    blocked one. Every step shrinks the change by ``damping`` at least, so the
-    number of steps doesn't depend on the graph's size.
+    blocked one. The walk ends when all that a step adds, over all hosts
+    together, is at most ``tolerance``: small additions to many hosts can meet
+    again in one. The number of steps grows with the logarithm of the number of
+    hosts, as every step shrinks what can be added by ``damping``.
     """
     arcs = links.select(F.lit("trust").alias("kind"), F.col("src").alias("host"), F.col("dst").alias("to"), "n") \
         .unionByName(links.select(F.lit("distrust").alias("kind"), F.col("dst").alias("host"), F.col("src").alias("to"), "n"))
@@ -87,7 +89,7 @@ def spread(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, toleran
     while change > tolerance:
         added = stage(added.join(arcs, ["kind", "host"]).groupBy("kind", F.col("to").alias("host"))
                       .agg((F.sum(F.col("score") * F.col("part")) * damping).alias("score")), "host-scores")
-        change = added.agg(F.max("score")).first()[0] or 0.0
+        change = added.agg(F.sum("score")).first()[0] or 0.0
         scores = stage(scores.unionByName(added).groupBy("kind", "host").agg(F.sum("score").alias("score")), "host-scores")
     return scores.groupBy("host").agg(*(
         F.coalesce(F.max(F.when(F.col("kind").isin(kinds), F.col("score"))), F.lit(0.0)).alias(kinds[0])

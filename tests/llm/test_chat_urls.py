@@ -72,3 +72,11 @@ def test_each_of_many_linkers_is_blocked(spark):
     rows += [(100, "http://bad.com/de/1", ""), (101, "http://wiki.net/", link + "".join(f"<a href=http://site{i}.net/>" for i in range(20)))]
     got = {r.page_id: r.verdict for r in url_filter.filter_urls(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert got == {i: "allow" if i == 101 else "block" for i in range(102)}
+
+
+def test_small_scores_meet_again(spark):
+    # Made-up hosts: one trusted host links to 300, which all link to "hub".
+    links = [("good", f"h{i}", 1) for i in range(300)] + [(f"h{i}", "hub", 1) for i in range(300)]
+    scores = url_filter.spread(spark.createDataFrame(links, "src string, dst string, n long"),
+                               spark.createDataFrame([("good", 1.0, 0.0)], "host string, trust double, distrust double"))
+    assert abs(scores.where("host = 'hub'").first().trust - 0.3 * 0.7 * 0.7) < 1e-9

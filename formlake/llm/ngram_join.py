@@ -7,7 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formlake.llm import words as tw
@@ -96,20 +96,20 @@ def _prune_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _summary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Size, name, smallest grams and bits of each set; last, this task's counts."""
     counts = np.zeros(COUNTERS, np.uint32)
-    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.binary(), pa.int32(), pa.binary()]
-    names = ["doc_id", "n_shingles", "node", "keys", "bits", "slice", "counts"]
+    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.binary(), pa.int32(), pa.binary()]
+    names = ["doc_id", "tag", "n_shingles", "node", "keys", "bits", "slice", "counts"]
     seeds = tw.mix(np.arange(1, KEYS + 1, dtype=np.uint64))
     for batch in batches:
-        ids, rows = batch.column(0).to_pylist(), []
+        ids, tags, rows = batch.column(0).to_pylist(), batch.column(2).to_pylist(), []
         held: list[np.ndarray] = []
         for i, grams in gram_sets(batch):
             held.append(grams)
             if len(grams):
                 keys = [int(tw.mix(grams ^ s).min().view(np.int64)) for s in seeds]
                 node = node_name(grams)
-                rows.append((ids[i], len(grams), node, keys, parity_bits(grams), None, None))
+                rows.append((ids[i], tags[i], len(grams), node, keys, parity_bits(grams), None, None))
             else:
-                rows.append((ids[i], 0, None, None, None, None, None))
+                rows.append((ids[i], tags[i], 0, None, None, None, None, None))
             if len(held) == 2000:
                 _count(counts, held)
                 held = []
@@ -118,7 +118,7 @@ def _summary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], names=names)
     if counts.any():
         for k, part in enumerate(np.split(counts, SLICES)):
-            yield pa.RecordBatch.from_arrays([pa.array([c], t) for c, t in zip((None, None, None, None, None, k, part.tobytes()), kinds, strict=True)], names=names)
+            yield pa.RecordBatch.from_arrays([pa.array([c], t) for c, t in zip((None, None, None, None, None, None, k, part.tobytes()), kinds, strict=True)], names=names)
 
 
 def _count(counts: np.ndarray, sets: list[np.ndarray]) -> None:
@@ -312,9 +312,24 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     nothing. A row with a NULL id is linked only through rows with its very set
     of grams. Grams and sets are compared by 64-bit hashes.
     """
+    named = _classes(docs, id_col, text_col)
+    least = named.where("class IS NOT NULL").groupBy("class").agg(F.min("doc_id").alias("component_id"))
+    return named.join(least, "class", "left").select(
+        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+
+
+def _tag(text: Column) -> Column:
+    """A hash that tells rows with the same id apart by their text."""
+    return F.xxhash64(F.coalesce(text.cast("string"), F.lit("")))
+
+
+def _classes(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``doc_id, tag, n_shingles, class`` of each row; no class without words."""
+    tag = _tag(F.col(text_col)).alias("tag")
+    tagged = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"), tag)
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    schema = "doc_id long, n_shingles long, node long, keys array<long>, bits binary, slice int, counts binary"
-    summary = stage(docs.mapInArrow(_summary, schema), "gram-sets")
+    schema = "doc_id long, tag long, n_shingles long, node long, keys array<long>, bits binary, slice int, counts binary"
+    summary = stage(tagged.mapInArrow(_summary, schema), "gram-sets")
     rows = summary.where("slice IS NULL")
     slices = summary.where("slice IS NOT NULL").select("slice", "counts").groupBy("slice") \
         .applyInArrow(_add_counts, "slice int, counts binary").collect()
@@ -331,10 +346,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         .select("group", F.col("member").alias("node"), F.coalesce("known", "member").alias("label"))
     links = _join_groups(docs, stage(members, "gram-groups"), places, whole=True)
     labels = _labels(links, labels.select(F.col("node").alias("a"), F.col("component").alias("b")))
-    named = rows.join(labels, "node", "left").withColumn("class", F.coalesce("component", "node"))
-    least = named.where("class IS NOT NULL").groupBy("class").agg(F.min("doc_id").alias("component_id"))
-    return named.join(least, "class", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    return rows.join(labels, "node", "left").select("doc_id", "tag", "n_shingles", F.coalesce("component", "node").alias("class"))
 
 
 def _rare_gram_groups(docs: DataFrame, counts: np.ndarray) -> DataFrame:
@@ -398,11 +410,13 @@ def _rare_gram_groups(docs: DataFrame, counts: np.ndarray) -> DataFrame:
 
 
 def keep_one_of_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents without near duplicates: each class keeps its smallest id.
-    Of rows that repeat an id and its text, one stays."""
-    found = stage(similar_documents(docs, id_col, text_col), "similar")
-    gone = found.where("doc_id != component_id")
-    left = without(docs, [F.col(id_col).cast("long")], gone, [F.col("doc_id")])
+    """The documents without near duplicates: each class keeps its smallest id,
+    and one text of it. Of rows that repeat an id and its text, one stays."""
+    found = stage(_classes(docs, id_col, text_col), "similar")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "tag")
+    stays = found.where("class IS NOT NULL").groupBy("class").agg(F.min(place).alias("stays"))
+    gone = found.join(stays, "class").where(place != F.col("stays"))
+    left = without(docs, [F.col(id_col).cast("long"), _tag(F.col(text_col))], gone, [F.col("doc_id"), F.col("tag")])
     again = found.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     marked = narrow(left.select(whole_row(left).alias("row"), F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")),
                     [F.col("id")], again, [F.col("doc_id")])

@@ -83,6 +83,14 @@ def test_near_duplicates(docs, texts):
     assert Counter(r.doc_id for r in left.collect()) == Counter(set(component))
 
 
+def test_near_duplicates_with_repeated_ids(spark):
+    # Made-up texts: id 2 has a copy and a text of its own, id 3 two near copies.
+    a, b, c = passage(0, 60), passage(100, 60), passage(200, 60)
+    rows = [(1, a), (2, a), (2, b), (3, c), (3, c + " end"), (None, a)]
+    left = [tuple(r) for r in ngram_join.keep_one_of_similar(spark.createDataFrame(rows, "doc_id long, text string")).collect()]
+    assert len(left) == 3 and {(1, a), (2, b)} < set(left) and {i for i, _ in left} == {1, 2, 3}
+
+
 def test_trie_links_finds_every_class():
     import numpy as np
     rng = np.random.default_rng(1)

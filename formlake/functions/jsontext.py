@@ -19,19 +19,25 @@ def parse_answers(answers: Column) -> Column:
     stripped and the text parsed; when that is not a JSON array or object, each
     doubled quote is collapsed and the text parsed again (exports that wrapped
     the whole document in quotes). A lone object becomes a one-element array.
+    An array with an element that is neither an object nor null gives NULL.
     """
     stripped = clean_json_text(answers)
     return F.coalesce(_whole_document(stripped), _whole_document(collapse_doubled_quotes(stripped)))
 
 
 def _whole_document(text: Column) -> Column:
-    """Parse answers, or NULL when anything follows the document: as the only
-    element of an outer array, text behind it makes the parser fail."""
-    wrapped = F.concat(F.lit("["), text, F.lit("]"))
-    many = F.from_json(wrapped, f"ARRAY<{schemas.ANSWERS}>", _STRICT)
-    lone = F.from_json(wrapped, schemas.ANSWERS, _STRICT)
-    return F.when(F.ltrim(text).startswith("["), F.when(F.size(many) == 1, many[0])) \
-        .otherwise(F.when(F.size(lone) == 1, lone))
+    """Parse answers, or NULL when anything follows the document.
+
+    The parser stops at the end of a document and ignores what comes behind it.
+    So the text is read as the first of two arrays, the second one empty: text
+    behind the document breaks the outer array or changes its length. Each text
+    is parsed once.
+    """
+    lone = text.rlike(r"^[ \t\r\n]*\{")
+    opening, closing = F.when(lone, "[[").otherwise("["), F.when(lone, "],[]]").otherwise(",[]]")
+    both = F.from_json(F.concat(opening, text, closing), f"ARRAY<{schemas.ANSWERS}>", _STRICT)
+    alone = F.filter(F.array(both), lambda b: (F.size(b) == 2) & (~lone | (F.size(b[0]) == 1)))
+    return F.get(alone, F.lit(0))[0]
 
 
 def answer_value(answer: Column) -> Column:

@@ -24,26 +24,32 @@ REASONS = [
 ]
 
 
-def reason_flags(bronze: DataFrame) -> dict[str, F.Column]:
-    """Column per quarantine reason, true when a bronze row carries it."""
-    parsed = fx.parse_answers(F.col("answers"))
+def _with_answer_count(bronze: DataFrame) -> DataFrame:
+    """Bronze rows with ``_n_answers``, NULL where the answers don't parse. Being
+    a column of its own, the parse runs once for all checks that need it."""
+    return bronze.select(*schemas.BRONZE_RESPONSE_COLUMNS, F.size(fx.parse_answers(F.col("answers"))).alias("_size")) \
+        .withColumn("_n_answers", F.when(F.col("_size") >= 0, F.col("_size"))).drop("_size")
+
+
+def reason_flags() -> dict[str, F.Column]:
+    """Column per quarantine reason, true when a row of ``_with_answer_count`` carries it."""
     blank = fx.is_blank(F.col("answers"))
     return {
-        "bad_answers": ~blank & parsed.isNull(),
+        "bad_answers": ~blank & F.col("_n_answers").isNull(),
         "bad_ingested_at": fx.parse_ingest_timestamp(F.col("ingested_at")).isNull(),
         "bad_landed_at": fx.parse_event_timestamp(F.col("landed_at")).isNull(),
         "bad_metadata": fx.metadata_is_unparseable(F.col("metadata")),
         "bad_submitted_at": fx.parse_event_timestamp(F.col("submitted_at")).isNull(),
         "missing_landing_id": F.col("landing_id").isNull(),
         "missing_metadata": F.col("metadata").isNull(),
-        "no_answers": blank | F.coalesce(F.size(parsed) == 0, F.lit(False)),
+        "no_answers": blank | F.coalesce(F.col("_n_answers") == 0, F.lit(False)),
     }
 
 
 def with_reasons(bronze: DataFrame) -> DataFrame:
-    flags = reason_flags(bronze)
+    flags = reason_flags()
     reasons = F.array_compact(F.array(*[F.when(flags[r], F.lit(r)) for r in REASONS]))
-    return bronze.select(*schemas.BRONZE_RESPONSE_COLUMNS, reasons.alias("reasons"))
+    return _with_answer_count(bronze).select(*schemas.BRONZE_RESPONSE_COLUMNS, reasons.alias("reasons"))
 
 
 def quarantine_bad_responses(bronze: DataFrame) -> DataFrame:
@@ -51,26 +57,31 @@ def quarantine_bad_responses(bronze: DataFrame) -> DataFrame:
     return with_reasons(bronze).where(F.size("reasons") > 0)
 
 
+def row_digest(columns: list[str]) -> F.Column:
+    """SHA-256 of a row's texts, NULL and empty text told apart, so that whole
+    rows can be compared without shuffling them."""
+    return F.sha2(F.to_json(F.struct(*columns), {"ignoreNullFields": "false"}), 256)
+
+
 def quality_by_ingest_day(bronze: DataFrame) -> DataFrame:
     """Daily quality counts by UTC ingest date (unparseable dates form one NULL day)."""
-    flags = reason_flags(bronze)
+    flags = reason_flags()
     ingested = fx.parse_ingest_timestamp(F.col("ingested_at"))
     submitted = fx.parse_event_timestamp(F.col("submitted_at"))
     late = F.datediff(F.to_date(ingested), F.to_date(submitted)) >= 2
-    parsed = fx.parse_answers(F.col("answers"))
-    rows = bronze.select(
-        F.to_date(ingested).alias("ingest_date"), *schemas.BRONZE_RESPONSE_COLUMNS,
+    rows = _with_answer_count(bronze).select(
+        F.to_date(ingested).alias("ingest_date"), row_digest(schemas.BRONZE_RESPONSE_COLUMNS).alias("digest"),
         flags["bad_submitted_at"].cast("long").alias("bad_submitted"),
         flags["bad_metadata"].cast("long").alias("bad_metadata"),
         flags["bad_answers"].cast("long").alias("bad_answers"),
         flags["no_answers"].cast("long").alias("no_answers"),
         F.coalesce(late, F.lit(False)).cast("long").alias("late_rows"),
-        F.coalesce(F.size(parsed), F.lit(0)).cast("long").alias("answer_rows"),
+        F.coalesce(F.col("_n_answers"), F.lit(0)).cast("long").alias("answer_rows"),
     )
     measures = ["bad_submitted", "bad_metadata", "bad_answers", "no_answers", "late_rows", "answer_rows"]
-    # Identical rows share every measure, so grouping by the whole row first
+    # Identical rows share every measure, so grouping by the row's digest first
     # yields the distinct-row count and collapses copies map-side.
-    per_row = rows.groupBy("ingest_date", *schemas.BRONZE_RESPONSE_COLUMNS).agg(
+    per_row = rows.groupBy("ingest_date", "digest").agg(
         F.count(F.lit(1)).alias("copies"), *[F.sum(m).alias(m) for m in measures]
     )
     return per_row.groupBy("ingest_date").agg(
@@ -86,20 +97,19 @@ def quality_by_ingest_day(bronze: DataFrame) -> DataFrame:
 def duplicate_responses(bronze: DataFrame) -> DataFrame:
     """Landing ids exported more than once: copies, distinct rows, ingest span,
     and whether anything other than the ingest time differs."""
-    ingested = fx.parse_ingest_timestamp(F.col("ingested_at"))
     other = [c for c in schemas.BRONZE_RESPONSE_COLUMNS if c != "ingested_at"]
     per_row = (
         bronze.where(F.col("landing_id").isNotNull())
-        .groupBy(*schemas.BRONZE_RESPONSE_COLUMNS)
-        .agg(F.count(F.lit(1)).alias("copies"), F.min(ingested).alias("ts"))
+        .select("landing_id", "ingested_at", row_digest(other).alias("content"))
+        .groupBy("landing_id", "ingested_at", "content").agg(F.count(F.lit(1)).alias("copies"))
+        .withColumn("ts", fx.parse_ingest_timestamp(F.col("ingested_at")))
     )
-    content = F.struct(*[F.col(c) for c in other])
     grouped = per_row.groupBy("landing_id").agg(
         F.sum("copies").alias("copies"),
         F.count(F.lit(1)).alias("distinct_rows"),
         F.min("ts").alias("first_ingested"),
         F.max("ts").alias("last_ingested"),
-        (~F.min(content).eqNullSafe(F.max(content))).alias("content_differs"),
+        (F.min("content") != F.max("content")).alias("content_differs"),
     )
     return grouped.where(F.col("copies") >= 2)
 

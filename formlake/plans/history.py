@@ -8,6 +8,10 @@ batch twice, or again after a crash half-way through a write, ends in the
 same table. Targets are written as numbered versions and a version becomes
 current only when it is listed in the target's log, so a reader never sees a
 half-written version.
+
+What was merged is remembered per ingest day, together with a digest of the
+files that held the day's rows. A late row comes in a new or rewritten file, so
+its day is merged again.
 """
 
 from __future__ import annotations
@@ -54,41 +58,64 @@ class VersionedTable:
             return None
         return self.spark.read.parquet(posixpath.join(self.path, f"v{entries[-1]['version']:05d}"))
 
-    def commit(self, df: DataFrame, batches: list[str]) -> None:
-        """Write ``df`` as the next version, then log it with the batches it holds."""
+    def commit(self, df: DataFrame, days: dict[str, str]) -> None:
+        """Write ``df`` as the next version, then log it with the days it adds,
+        each with the digest of its input."""
         entries = self.committed()
         version = (entries[-1]["version"] + 1) if entries else 1
         write_parquet_overwrite(df, posixpath.join(self.path, f"v{version:05d}"))
-        entry = json.dumps({"version": version, "batches": sorted(batches)})
+        entry = json.dumps({"version": version, "days": days})
         self.spark.createDataFrame([(entry,)], "value STRING").coalesce(1).write.mode("append") \
             .text(self._log_dir())
 
-    def batches(self) -> set[str]:
-        return {b for e in self.committed() for b in e["batches"]}
+    def days(self) -> dict[str, str]:
+        """Days merged so far with the digests of their input."""
+        return {day: digest for e in self.committed() for day, digest in e["days"].items()}
+
+
+NO_DAY = "none"
+
 
+def ingest_days(bronze: DataFrame) -> dict[str, str]:
+    """UTC ingest dates in order, each with a digest of the files that hold rows
+    of that day; rows without a date form the day ``none``. One column is read,
+    and one row per day is collected."""
+    day = F.to_date(fx.parse_ingest_timestamp(F.col("ingested_at"))).cast("string")
+    file = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    rows = bronze.select(F.coalesce(day, F.lit(NO_DAY)).alias("day"), file.alias("file")).distinct() \
+        .groupBy("day").agg(F.concat_ws(":", F.count(F.lit(1)), F.bit_xor("file")).alias("digest")).collect()
+    return {r["day"]: r["digest"] for r in sorted(rows)}
 
-def ingest_days(bronze: DataFrame) -> list[dt.date]:
-    """Distinct UTC ingest dates, in order (bounded by the days the data spans)."""
-    rows = bronze.select(F.to_date(fx.parse_ingest_timestamp(F.col("ingested_at"))).alias("d")) \
-        .where(F.col("d").isNotNull()).distinct().collect()
-    return sorted(r[0] for r in rows)
+
+def unmerged_days(bronze: DataFrame, merged: dict[str, str]) -> dict[str, str]:
+    """Dated days that are new or whose files have changed since they were merged."""
+    return {d: digest for d, digest in ingest_days(bronze).items() if d != NO_DAY and merged.get(d) != digest}
 
 
 # Daily medallion run -----------------------------------------------------------------
 
-def medallion_daily_run(spark: SparkSession, root: str, run_date: str = "2025-03-24",
+def latest_run_date(pages: DataFrame) -> str | None:
+    """The latest date on which a fetched window ends whose page delivered items."""
+    end = F.try_to_date(F.substring("window_until", 1, 10))
+    latest = landing.page_items(pages).select(F.max(end).cast("string")).first()
+    return latest[0]
+
+
+def medallion_daily_run(spark: SparkSession, root: str, run_date: str | None = None,
                         out: str | None = None) -> DataFrame:
     """One scheduled day: land pages and definitions, build silver, then gold.
 
-    Pages whose ``window_until`` starts with the run date are landed, keeping
+    Without a ``run_date`` the latest one that has items is run. Pages whose ``window_until`` starts with the run date are landed, keeping
     items submitted on the day before; definitions fetched before the end of
     the run date give the questions. A landing failure raises before silver
     or gold are written.
     """
     use_utc(spark)
+    all_pages = read_table(spark, root, "form_pages")
+    run_date = run_date or latest_run_date(all_pages) or dt.date.today().isoformat()
     out = out or output_dir(spark, root, "daily", run_date)
     day = dt.date.fromisoformat(run_date)
-    pages = read_table(spark, root, "form_pages").where(F.col("window_until").startswith(run_date))
+    pages = all_pages.where(F.col("window_until").startswith(run_date))
     items = silver.daily_window(landing.flatten_response_pages(pages), day)
     cutoff = dt.datetime.combine(day + dt.timedelta(days=1), dt.time(), dt.timezone.utc)
     defs = read_table(spark, root, "form_definitions").where(F.col("fetched_at") < F.lit(cutoff))
@@ -136,32 +163,36 @@ def dated_answers(bronze: DataFrame) -> DataFrame:
     )
 
 
+FINISHED_DAYS = "run_date DATE, input STRING"
+
+
 def backfill_days_restartable(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Silver for every ingest day, partitioned by run date, resumable.
 
     All pending days are built by one partitioned write that replaces only
-    their partitions; the finished days are then recorded. A restart skips
-    recorded days and redoes the rest, so a stop at any point ends in the
-    same partitions.
+    their partitions; the finished days are then recorded with a digest of
+    their input. A restart skips days recorded with the same input and redoes
+    the rest, so a stop at any point ends in the same partitions, and late rows
+    reach the partition of their day.
     """
     use_utc(spark)
     out = out or history_dir(spark, root, "backfill")
-    bronze = with_run_date(common.bronze_responses(spark, root))
+    bronze = common.bronze_responses(spark, root)
     done_dir = f"{out}/_finished_days"
-    finished = if_present(lambda: spark.read.parquet(done_dir))
-    done = {r[0] for r in finished.collect()} if finished else set()
-    pending = bronze.where(~F.col("run_date").isin(list(done))) if done else bronze
-    answers = dated_answers(pending)
-    subs = pending.select(*silver.submission_columns(), "run_date")
-    write_parquet_overwrite(answers, f"{out}/form_answers_f", ["run_date"], dynamic=True)
-    write_parquet_overwrite(subs, f"{out}/form_submissions_f", ["run_date"], dynamic=True)
-    new_days = pending.select("run_date").distinct()
-    new_days.write.mode("append").parquet(done_dir)
-    sub_counts = spark.read.parquet(f"{out}/form_submissions_f").groupBy("run_date").agg(
-        F.count(F.lit(1)).alias("submissions"))
-    ans_counts = spark.read.parquet(f"{out}/form_answers_f").groupBy("run_date").agg(
-        F.count(F.lit(1)).alias("answers"))
-    return sub_counts.join(ans_counts, "run_date", "left").select(
+    # With a declared schema, a folder left empty by a write that was cut off reads as no rows.
+    finished = if_present(lambda: spark.read.schema(FINISHED_DAYS).parquet(done_dir))
+    done = {(str(r["run_date"]), r["input"]) for r in finished.collect()} if finished else set()
+    pending = {d: digest for d, digest in unmerged_days(bronze, {}).items() if (d, digest) not in done}
+    rows = with_run_date(bronze).where(F.col("run_date").cast("string").isin(list(pending)))
+    # Rebalancing puts a day's rows into few files and splits days that are too large for one.
+    for name, table in (("form_answers_f", dated_answers(rows)), ("form_submissions_f", rows.select(*silver.submission_columns(), "run_date"))):
+        write_parquet_overwrite(table.hint("rebalance", "run_date"), f"{out}/{name}", ["run_date"], dynamic=True)
+    if pending:
+        spark.createDataFrame([(dt.date.fromisoformat(d), digest) for d, digest in pending.items()], FINISHED_DAYS) \
+            .coalesce(1).write.mode("append").parquet(done_dir)
+    counts = {n: spark.read.schema("landing_id STRING, run_date DATE").parquet(f"{out}/form_{n}_f").groupBy("run_date")
+              .agg(F.count(F.lit(1)).alias(n)) for n in ("submissions", "answers")}
+    return counts["submissions"].join(counts["answers"], "run_date", "left").select(
         "run_date", "submissions", F.coalesce(F.col("answers"), F.lit(0)).cast("long").alias("answers")
     )
 
@@ -200,16 +231,14 @@ def _merge_days(spark: SparkSession, root: str, out: str | None) -> DataFrame:
     out = out or history_dir(spark, root, "kept_exports")
     table = VersionedTable(spark, out)
     bronze = common.bronze_responses(spark, root)
-    stamped = bronze.withColumn("_day", F.to_date(fx.parse_ingest_timestamp(F.col("ingested_at"))))
-    done = table.batches()
-    # Every day not yet committed is merged in one pass: the merge is
-    # associative and idempotent, so this equals merging the days one by one
-    # in date order, and a restart resumes with exactly the unfinished days.
-    pending = [d for d in ingest_days(bronze) if d.isoformat() not in done]
+    # All pending days are merged in one pass: the merge is associative and
+    # idempotent, so this equals merging the days one by one in date order, and
+    # a restart resumes with exactly the unfinished days.
+    pending = unmerged_days(bronze, table.days())
     if pending:
-        batch = stamped.where(F.col("_day").isin(pending)).drop("_day")
+        batch = with_run_date(bronze).where(F.col("run_date").cast("string").isin(list(pending)))
         merged = merge_exports(table.current(), batch).checkpoint(eager=True)
-        table.commit(merged, [d.isoformat() for d in pending])
+        table.commit(merged, pending)
     current = table.current()
     if current is None:
         current = spark.createDataFrame([], f"{schemas.BRONZE_RESPONSES}, _ingested_ts TIMESTAMP, "
@@ -239,6 +268,8 @@ def upsert_answers_fact(spark: SparkSession, root: str, out: str | None = None)
 
 LEAD_TABLE = ("email STRING, phone STRING, landing_id STRING, submitted_at_ts TIMESTAMP, "
               "first_day DATE, days_seen INT")
+CONTACT_DAY = ("email STRING, phone STRING, submitted_at_ts TIMESTAMP, landing_id STRING, "
+               "ingested_at_ts TIMESTAMP, run_date DATE")
 
 
 def _daily_cleaned(spark: SparkSession, root: str) -> DataFrame:
@@ -248,39 +279,37 @@ def _daily_cleaned(spark: SparkSession, root: str) -> DataFrame:
     return cleaned.withColumn("_day", F.to_date("ingested_at_ts"))
 
 
-def merge_leads(current: DataFrame | None, daily: DataFrame) -> DataFrame:
-    """Merge the contacts of days not merged before into the lead table.
-
-    A contact keeps its newest response; equal ones keep what is there.
-    """
-    rows = daily.groupBy(*gold.CONTACT_KEYS, "run_date").agg(F.max(F.struct(*gold.RECENCY_ORDER)).alias("best")) \
-        .select(*gold.CONTACT_KEYS, "best", F.col("run_date").alias("first_day"), F.lit(1).alias("days_seen"))
-    if current is not None:
-        rows = rows.unionByName(current.select(
-            *gold.CONTACT_KEYS, F.struct(*gold.RECENCY_ORDER).alias("best"), "first_day", "days_seen"))
-    return rows.groupBy(*gold.CONTACT_KEYS).agg(
-        F.max("best").alias("best"), F.min("first_day").alias("first_day"),
-        F.sum("days_seen").cast("int").alias("days_seen"),
+def leads_over_days(daily: DataFrame) -> DataFrame:
+    """One row per contact from the newest response of each contact and day."""
+    return daily.groupBy(*gold.CONTACT_KEYS).agg(
+        F.max(F.struct(*gold.RECENCY_ORDER)).alias("best"), F.min("run_date").alias("first_day"),
+        F.count(F.lit(1)).cast("int").alias("days_seen"),
     ).select(*gold.CONTACT_KEYS, "best.*", "first_day", "days_seen")
 
 
 def upsert_lead_table(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The stored lead table after merging every day's gold by contact.
 
-    Each day's contacts come from that day's responses alone. Days already
-    merged are skipped, so a replay or restart changes nothing.
+    Each day's contacts come from that day's responses alone and replace that
+    day's partition, one slim row per contact. Days whose input hasn't changed
+    are skipped, so a replay or restart changes nothing, while a late row makes
+    its day count anew.
     """
     use_utc(spark)
-    table = VersionedTable(spark, out or history_dir(spark, root, "leads"))
+    out = out or history_dir(spark, root, "leads")
+    table = VersionedTable(spark, out)
     bronze = common.bronze_responses(spark, root)
-    done = table.batches()
-    pending = [d for d in ingest_days(bronze) if d.isoformat() not in done]
+    pending = unmerged_days(bronze, table.days())
     if pending:
-        rows = with_run_date(bronze).where(F.col("run_date").isin(pending))
+        rows = with_run_date(bronze).where(F.col("run_date").cast("string").isin(list(pending)))
         labels = gold.question_label_map(silver.questions_dim(common.bronze_questions(spark, root)))
         answers = stage(dated_answers(rows), "dated-answers")
         daily = gold.daily_contacts(answers, rows.select(*silver.submission_columns(), "run_date"), labels)
-        table.commit(merge_leads(table.current(), daily), [d.isoformat() for d in pending])
+        newest = latest_per_group(daily.select(*gold.CONTACT_KEYS, "run_date", *gold.RECENCY_ORDER),
+                                  [*gold.CONTACT_KEYS, "run_date"], gold.RECENCY_ORDER)
+        by_day = f"{out}/by_day"
+        write_parquet_overwrite(newest.hint("rebalance", "run_date"), by_day, ["run_date"], dynamic=True)
+        table.commit(leads_over_days(spark.read.schema(CONTACT_DAY).parquet(by_day)), pending)
     leads = table.current()
     if leads is None:
         return spark.createDataFrame([], LEAD_TABLE)

@@ -13,6 +13,7 @@ from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from formlake import schemas
 
@@ -52,6 +53,14 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return reader.parquet(table_path(root, name))
 
 
+def files_digest(spark: SparkSession, root: str, names: list[str]) -> str:
+    """Digest of the names, sizes and times of the tables' files; it changes when
+    any file is added, removed or rewritten. No file is read."""
+    files = spark.read.format("binaryFile").load([table_path(root, n) for n in names])
+    mark = F.xxhash64("path", "modificationTime", "length")
+    return ":".join(map(str, files.agg(F.count(F.lit(1)), F.sum("length"), F.bit_xor(mark)).first()))
+
+
 def if_present(load: Callable[[], DataFrame]) -> DataFrame | None:
     """What ``load`` reads, or None when its path doesn't exist yet. Any other
     failure is raised: a storage error must not pass for an empty table."""

@@ -12,7 +12,8 @@ from formlake.sources.tables import if_present
 
 def test_answers_followed_by_other_text_are_invalid(spark):
     texts = {'[{"text":"a"}]': 1, '[{"text":"a"}] junk': None, '[{"text":"a"}],[{"text":"b"}]': None, '{"text":"a"}': 1, '{"text":"a"} x': None,
-             '"[{""text"":""a""}]"': 1, "[]": 0, '[{"text":"a"}': None, "": None, None: None}
+             '"[{""text"":""a""}]"': 1, "[]": 0, '\t[{"text":"a"}]': 1, '\n{"text":"a"}': 1, "null": None, '[{"text":"a"}]] x': None,
+             '{"text":"a"},{"text":"b"}': None, '[{"text":"a"}, null]': 2, '[{"text":"a"}': None, "": None, None: None}
     rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
     got = {r.i: r.n for r in rows.select("i", F.size(fx.parse_answers(F.col("t"))).alias("n")).collect()}
     assert [None if got[i] in (None, -1) else got[i] for i in range(len(texts))] == list(texts.values())

@@ -1,10 +1,11 @@
 """Tables carried on from day to day. All contacts are made up."""
 
 import json
+import os
 
 from formlake import schemas
 from formlake.operators import gold, silver
-from formlake.plans import history
+from formlake.plans import common, core, history
 from formlake.sources.tables import table_path
 
 QUESTIONS = [
@@ -92,3 +93,36 @@ def test_merged_facts_keep_the_newest_export(spark, scratch):
     assert got["a"] == ("2025-03-01", "2025-03-02") and set(got) == set("abcdefg")
     answers = history.upsert_answers_fact(spark, root, out).where("landing_id = 'a'").collect()
     assert {r.answer_value for r in answers} == {"new@x.example", "+1"}
+
+
+def test_late_rows_reach_merged_days(spark, scratch):
+    root, late = f"{scratch}/in", ("z", "2025-03-01T09:00:00Z", "2025-03-01T09:00:00Z", "2025-03-01 23:30:00", "{}",
+                                   response("z", 1, "09:00", mail_a="zoe@x.example", call="+9")[5])
+    write_days(spark, root, 1, 2)
+    jobs = {n: (getattr(history, n), f"{scratch}/{n}") for n in
+            ("backfill_days_restartable", "upsert_submissions_fact", "upsert_answers_fact", "upsert_lead_table")}
+    before = {n: job(spark, root, out).collect() for n, (job, out) in jobs.items()}
+    spark.createDataFrame([late], schemas.BRONZE_RESPONSES).write.mode("append").parquet(table_path(root, "bronze_responses"))
+    after = {n: job(spark, root, out).collect() for n, (job, out) in jobs.items()}
+    assert {str(r.run_date): r.submissions for r in after["backfill_days_restartable"]} == {"2025-03-01": 4, "2025-03-02": 3}
+    assert {r.landing_id for r in after["upsert_submissions_fact"]} == set("abcdez")
+    assert len(after["upsert_answers_fact"]) == len(before["upsert_answers_fact"]) + 2
+    # Contacts seen before count no day twice.
+    assert set(after["upsert_lead_table"]) - set(before["upsert_lead_table"]) == {
+        r for r in after["upsert_lead_table"] if r.email == "zoe@x.example"}
+    assert len(after["upsert_lead_table"]) == len(before["upsert_lead_table"]) + 1
+
+
+def test_backfill_resumes_after_its_first_record_was_cut_off(spark, scratch):
+    root, out = f"{scratch}/in", f"{scratch}/out"
+    write_days(spark, root, 1)
+    os.makedirs(f"{out}/_finished_days/_temporary/0")
+    assert [tuple(r)[1:] for r in history.backfill_days_restartable(spark, root, out).collect()] == [(3, 6)]
+
+
+def test_reports_follow_their_input(spark, scratch):
+    root = f"{scratch}/in"
+    write_days(spark, root, 1)
+    assert core.pivot_answers(spark, root).count() == 3 and common.gold_frame(spark, root).count() == 3
+    write_days(spark, root, 1, 2)
+    assert core.pivot_answers(spark, root).count() == 5 and common.gold_frame(spark, root).count() == 5

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from formlake import schemas
 from formlake.config import output_dir, use_utc
-from formlake.operators import contacts, landing, quality, reports, scoring, similarity
+from formlake.operators import asked, contacts, landing, quality, reports, scoring, similarity
 from formlake.plans import common
 from formlake.sources import read_table, write_bronze_csv, write_parquet_overwrite
 
@@ -315,3 +315,10 @@ def free_text_topics(spark: SparkSession, root: str, k: int = 8) -> DataFrame:
         F.col("a.choice.other").alias("other"),
     ).select(F.explode(F.array_compact(F.array("long", "other"))).alias("text")).checkpoint(eager=True)
     return scoring.free_text_topics(texts, k)
+
+
+# Forms over time -----------------------------------------------------------------------
+
+def answers_as_asked(spark: SparkSession, root: str) -> DataFrame:
+    """Each answer with its question as the respondent saw it."""
+    return asked.answers_as_asked(common.bronze_responses(spark, root), _definitions(spark, root))

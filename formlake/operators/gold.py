@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from formlake import functions as fx
@@ -106,13 +106,22 @@ def assign_column_names(refs: Sequence[tuple[str, int, str]],
     return names
 
 
+def answer_counts(answers: DataFrame) -> DataFrame:
+    """Answer rows of every non-NULL question ref."""
+    return answers.where(F.col("question_ref").isNotNull()) \
+        .groupBy("question_ref").agg(F.count(F.lit(1)).alias("answer_rows"))
+
+
 def gold_column_names(answers: DataFrame, labels: DataFrame) -> DataFrame:
     """Gold column name of every answered ref, with its position and base name."""
-    spark = answers.sparkSession
+    return names_from_counts(answer_counts(answers), labels)
+
+
+def names_from_counts(counts: DataFrame, labels: DataFrame) -> DataFrame:
+    """``gold_column_names`` from the answer rows of each ref."""
+    spark = counts.sparkSession
     stats = (
-        answers.where(F.col("question_ref").isNotNull())
-        .groupBy("question_ref").agg(F.count(F.lit(1)).alias("answer_rows"))
-        .join(labels.select("question_ref", "label"), "question_ref", "left")
+        counts.join(labels.select("question_ref", "label"), "question_ref", "left")
         .select(
             "question_ref", "answer_rows",
             F.when(F.col("label").isNotNull() & (F.col("label") != ""), F.col("label"))
@@ -283,25 +292,43 @@ def gold_leads(answers: DataFrame, submissions: DataFrame, dim: DataFrame,
     one small map; only chosen responses get a column per question.
     """
     plan = column_plan(gold_column_names(answers, question_label_map(dim)))
-    responses = answers_by_response(answers).join(
+    return lead_columns(newest_responses(mapped_responses(answers, submissions), plan, keep_anonymous, plus_only), plan, plus_only)
+
+
+def mapped_responses(answers: DataFrame, submissions: DataFrame) -> DataFrame:
+    """Answered responses with their answers as a map ``by_ref``, joined to their submissions."""
+    return answers_by_response(answers).join(
         submissions.select("landing_id", *schemas.SUBMISSION_COLUMNS), "landing_id", "left")
-    newest = newest_responses(responses, plan, keep_anonymous, plus_only)
+
+
+def lead_columns(newest: DataFrame, plan: Sequence[tuple[str, str]], plus_only: bool = False) -> DataFrame:
+    """Chosen responses with a column per question, cleaned."""
     wide = newest.select("landing_id", *[F.col("by_ref").getItem(ref).alias(name) for ref, name in plan],
                          *schemas.SUBMISSION_COLUMNS)
     return clean_leads(wide, plus_only)
 
 
+def contact_refs(plan: Sequence[tuple[str, str]]) -> list[str | None]:
+    """The refs whose answers are gold's email and phone."""
+    refs = {name.lower(): ref for ref, name in plan}
+    return [refs.get(k) for k in CONTACT_KEYS]
+
+
+def contact_columns(plan: Sequence[tuple[str, str]], plus_only: bool = False) -> list[Column]:
+    """Email and phone of a response with a map ``by_ref``, as gold has them."""
+    email, phone = (F.lit(None).cast("string") if r is None else F.col("by_ref").getItem(r) for r in contact_refs(plan))
+    return [email.alias("email"), fx.strip_phone_prefix(phone, plus_only).alias("phone")]
+
+
 def newest_responses(responses: DataFrame, plan: Sequence[tuple[str, str]],
                      keep_anonymous: bool = False, plus_only: bool = False) -> DataFrame:
     """The rows of ``responses`` (answers as a map ``by_ref``) that gold keeps.
 
     Rows tied on all of ``RECENCY_ORDER`` are told apart by a hash of the rest.
     """
-    refs = {name.lower(): ref for ref, name in plan}
-    email, phone = (F.col("by_ref").getItem(refs[k]) if k in refs else F.lit(None).cast("string") for k in CONTACT_KEYS)
     rest = [c for c in schemas.SUBMISSION_COLUMNS if c not in RECENCY_ORDER]
     tie = F.xxhash64(F.sort_array(F.map_entries("by_ref")), *rest)
-    rows = responses.select(email.alias("email"), fx.strip_phone_prefix(phone, plus_only).alias("phone"),
+    rows = responses.select(*contact_columns(plan, plus_only),
                             F.struct(*responses.columns).alias("row"), F.struct(*RECENCY_ORDER, tie.alias("tie")).alias("age"))
     known, anonymous = _split_anonymous(rows) if keep_anonymous else (rows, None)
     newest = known.groupBy(*CONTACT_KEYS).agg(F.max_by("row", "age").alias("row")).select("row.*")

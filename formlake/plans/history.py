@@ -37,8 +37,9 @@ from formlake.sources.tables import if_present
 # Versioned targets ----------------------------------------------------------------
 
 class VersionedTable:
-    """A Parquet table written as ``v00001``, ``v00002``, ... with a JSON log
-    of committed versions kept as small files next to them."""
+    """Parquet tables written as ``v00001``, ``v00002``, ... with a JSON log of
+    committed versions kept as small files next to them. A version can hold
+    several named parts, which then become current together."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -47,24 +48,26 @@ class VersionedTable:
     def _log_dir(self) -> str:
         return posixpath.join(self.path, "_log")
 
+    def _folder(self, version: int, part: str) -> str:
+        return posixpath.join(self.path, f"v{version:05d}", part).rstrip("/")
+
     def committed(self) -> list[dict]:
         log = if_present(lambda: self.spark.read.text(self._log_dir()))
         entries = [json.loads(r[0]) for r in log.collect()] if log else []
         return sorted(entries, key=lambda e: e["version"])
 
-    def current(self) -> DataFrame | None:
+    def current(self, part: str = "") -> DataFrame | None:
         entries = self.committed()
-        if not entries:
-            return None
-        return self.spark.read.parquet(posixpath.join(self.path, f"v{entries[-1]['version']:05d}"))
+        return self.spark.read.parquet(self._folder(entries[-1]["version"], part)) if entries else None
 
-    def commit(self, df: DataFrame, days: dict[str, str]) -> None:
-        """Write ``df`` as the next version, then log it with the days it adds,
-        each with the digest of its input."""
+    def commit(self, tables: DataFrame | dict[str, DataFrame], days: dict[str, str], **notes) -> None:
+        """Write the next version, then log it with the days it adds, each with
+        the digest of its input, and any ``notes``."""
         entries = self.committed()
         version = (entries[-1]["version"] + 1) if entries else 1
-        write_parquet_overwrite(df, posixpath.join(self.path, f"v{version:05d}"))
-        entry = json.dumps({"version": version, "days": days})
+        for part, df in (tables if isinstance(tables, dict) else {"": tables}).items():
+            write_parquet_overwrite(df, self._folder(version, part))
+        entry = json.dumps({"version": version, "days": days, **notes})
         self.spark.createDataFrame([(entry,)], "value STRING").coalesce(1).write.mode("append") \
             .text(self._log_dir())
 

@@ -50,13 +50,25 @@ def whole_row(df: DataFrame, *without: str) -> Column:
     return F.struct(*(F.col(f"`{c}`") for c in df.columns if c not in without))
 
 
+def _packed(columns: list[Column]) -> Column:
+    return F.struct(*(c.alias(f"k{i}") for i, c in enumerate(columns))).alias("key")
+
+
+def _split_by_key(df: DataFrame, key: list[Column], other: DataFrame, other_key: list[Column]) -> tuple[DataFrame, DataFrame]:
+    other = other.select(_packed(other_key)).distinct()
+    return narrow(df.select(whole_row(df).alias("row"), _packed(key)), [F.col("key")], other, [F.col("key")]), other
+
+
 def without(df: DataFrame, key: list[Column], gone: DataFrame, gone_key: list[Column]) -> DataFrame:
     """Rows whose key isn't in ``gone``, NULL parts compared as values. Rows that
     surely stay aren't shuffled."""
-    def packed(columns: list[Column]) -> Column:
-        return F.struct(*(c.alias(f"k{i}") for i, c in enumerate(columns))).alias("key")
-
-    gone = gone.select(packed(gone_key)).distinct()
-    rows = narrow(df.select(whole_row(df).alias("row"), packed(key)), [F.col("key")], gone, [F.col("key")])
+    rows, gone = _split_by_key(df, key, gone, gone_key)
     left = rows.where("_maybe").join(gone, "key", "left_anti").select("row")
     return rows.where("NOT _maybe").select("row").unionByName(left).select("row.*")
+
+
+def within(df: DataFrame, key: list[Column], wanted: DataFrame, wanted_key: list[Column]) -> DataFrame:
+    """Rows whose key is in ``wanted``, NULL parts compared as values. Rows that
+    surely go aren't shuffled."""
+    rows, wanted = _split_by_key(df, key, wanted, wanted_key)
+    return rows.where("_maybe").join(wanted, "key", "left_semi").select("row.*")

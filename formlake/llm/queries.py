@@ -1,11 +1,23 @@
-"""Jobs over the tables ``documents`` and ``pages`` under a root folder."""
+"""Jobs over the tables ``documents``, ``pages`` and ``benchmark`` under a root folder."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formlake.llm import exact_dedup, licenses, line_dedup, mixing, ngram_join, packing, quality, substring_dedup, url_filter
+from formlake.llm import (
+    exact_dedup,
+    html_text,
+    licenses,
+    line_dedup,
+    mixing,
+    ngram_join,
+    packing,
+    quality,
+    ranked_search,
+    substring_dedup,
+    url_filter,
+)
 from formlake.sources.staging import stage
 from formlake.sources.tables import read_table
 
@@ -57,3 +69,13 @@ def without_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 def license_labels(spark: SparkSession, root: str) -> DataFrame:
     """Licence notices and expressions found in each document."""
     return licenses.scan_licenses(read_table(spark, root, "documents"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of each web page."""
+    return html_text.extract_text(read_table(spark, root, "pages"))
+
+
+def best_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 documents that rank highest for each benchmark item."""
+    return ranked_search.rank_documents(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))

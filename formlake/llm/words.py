@@ -53,9 +53,9 @@ def chunks(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]
         at = end
 
 
-def find_words(data: np.ndarray, offsets: np.ndarray) -> Words:
-    """Words never cross from one text into the next."""
-    word = ~SPACE[data]
+def find_words(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = SPACE) -> Words:
+    """Runs of bytes that ``between`` doesn't mark; none crosses from one text into the next."""
+    word = ~between[data]
     before, after = np.zeros_like(word), np.zeros_like(word)
     before[1:], after[:-1] = word[:-1], word[1:]
     full = offsets[1:] > offsets[:-1]

@@ -13,7 +13,7 @@ from __future__ import annotations
 import html
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from difflib import SequenceMatcher
 from functools import lru_cache
 
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from formlake.llm.url_filter import url_host
 from formlake.sources.sizing import broadcast_if_small
 
-#: Longest group of tokens that is recognised as repeated.
+#: Longest group of neighbours that is recognised as repeated.
 LONGEST_GROUP = 16
 #: Hosts whose wrappers a task holds before it hands them on.
 HOSTS_HELD = 10_000
@@ -108,52 +108,83 @@ def read_page(page: str) -> tuple[list[str], list[str]]:
     return tokens, blocks
 
 
-# Wrappers are lists of items: a token, ("+", items) one or more times, or ("?", items).
+# A wrapper is a tuple of items (mark, name, items within). The name is that of a
+# text slot, of a container, or empty for a group of neighbours. The mark is that
+# of a regular expression: "" once, "?" at most once, "+" or "*" several times.
+# As containers are items with their content, a slot only takes texts that lie in
+# the same containers.
 
-def fold_repeats(items: list) -> list:
-    """Write groups that stand several times side by side as one repeated group."""
-    for size in range(1, LONGEST_GROUP + 1):
+def _mark(repeated: bool, optional: bool) -> str:
+    return "*" if repeated and optional else "+" if repeated else "?" if optional else ""
+
+
+def _key(item: tuple) -> tuple:
+    return item[1], None if item[1] else item[2]
+
+
+def _join_neighbours(items: Iterable[tuple]) -> tuple:
+    """Neighbours of one name become one repeated item with the content of both."""
+    out = []
+    for item in items:
+        if out and _key(out[-1]) == _key(item):
+            mark = _mark(True, out[-1][0] in ("?", "*") and item[0] in ("?", "*"))
+            out[-1] = mark, item[1], align(out[-1][2], item[2])
+        else:
+            out.append(item)
+    return tuple(out)
+
+
+def _fold_groups(items: tuple) -> tuple:
+    """Groups of neighbours that stand several times side by side become one repeated group."""
+    for size in range(2, LONGEST_GROUP + 1):
         out, i = [], 0
         while i < len(items):
-            group = tuple(items[i:i + size])
-            end = i + size
-            while tuple(items[end:end + size]) == group:
+            group, end = items[i:i + size], i + size
+            while items[end:end + size] == group:
                 end += size
             if end > i + size:
-                out.append(group[0] if size == 1 and group[0][0] == "+" else ("+", group))
-                i = end
-            elif len(out) and out[-1] == ("+", group):
+                out.append(("+", "", group))
                 i = end
             else:
                 out.append(items[i])
                 i += 1
-        items = out
+        items = tuple(out)
     return items
 
 
-def wrapper_of(tokens: list[str]) -> list:
-    """The wrapper of one page. A text slot may always hold several blocks."""
-    return fold_repeats([("+", (t,)) if t[0] == "#" else t for t in tokens])
+def wrapper_of(tokens: list[str]) -> tuple:
+    """The wrapper of one page."""
+    levels: list[list] = [[]]
+    for token in tokens:
+        if token[0] == "#":
+            # A text slot may always hold several blocks.
+            levels[-1].append(("+", token, ()))
+        elif token[0] != "/":
+            levels.append([])
+        else:
+            within = _fold_groups(_join_neighbours(levels.pop()))
+            levels[-1].append(("", token[1:], within))
+    return _fold_groups(_join_neighbours(levels[0]))
 
 
-def align(a: list, b: list) -> list:
-    """The wrapper of all pages that fit ``a`` or ``b``: items that only one of
-    them has, or that are optional in one, become optional."""
+def align(a: tuple, b: tuple) -> tuple:
+    """The wrapper of all that fits ``a`` or ``b``: items that only one of them
+    has become optional, containers of both are aligned within."""
     if a == b:
         return a
-    left, right = ([(i[1][0], True) if i[0] == "?" else (i, False) for i in items] for items in (a, b))
-    keys = [i for i, _ in left], [i for i, _ in right]
     out = []
-    for kind, i, j, k, m in SequenceMatcher(None, *keys, autojunk=False).get_opcodes():
+    for kind, i, j, k, m in SequenceMatcher(None, *(list(map(_key, x)) for x in (a, b)), autojunk=False).get_opcodes():
         if kind == "equal":
-            out += [(x, p or q) for (x, p), (_, q) in zip(left[i:j], right[k:m], strict=True)]
+            for (p, name, x), (q, _, y) in zip(a[i:j], b[k:m], strict=True):
+                marks = p + q
+                out.append((_mark("+" in marks or "*" in marks, "?" in marks or "*" in marks), name, align(x, y)))
         else:
-            out += [(x, True) for x, _ in left[i:j] + right[k:m]]
-    return [("?", (x,)) if optional else x for x, optional in out]
+            out += [(_mark(mark in ("+", "*"), True), name, x) for mark, name, x in a[i:j] + b[k:m]]
+    return _join_neighbours(out)
 
 
-def _tuples(item):
-    return item if isinstance(item, str) else (item[0], tuple(map(_tuples, item[1])))
+def _from_json(items: list) -> tuple:
+    return tuple((mark, name, _from_json(within)) for mark, name, within in items)
 
 
 class Wrapper:
@@ -162,24 +193,26 @@ class Wrapper:
     def __init__(self, items: tuple):
         self.numbers: dict[str, str] = {}
         self.chains: list[tuple[str, ...]] = []
-        self._open: list[str] = []
         # Groups take what they can and give nothing back, so matching takes linear time.
-        self.pattern = regex.compile("".join(map(self._part, items)))
+        self.pattern = regex.compile(self._pattern(items, ()))
         has_article = any(t in _MAIN for t in self.numbers)
         self.main = [i for i, chain in enumerate(self.chains, 1) if _is_main(chain, has_article)]
 
-    def _part(self, item: str | tuple) -> str:
-        if not isinstance(item, str):
-            return f"(?:{''.join(map(self._part, item[1]))}){item[0]}+"
-        number = self.numbers.setdefault(item, chr(0x10000 + len(self.numbers)))
-        if item[0] == "#":
-            self.chains.append(tuple(self._open))
-            return f"({number})"
-        if item[0] != "/":
-            self._open.append(item)
-        elif item[1:] in self._open:
-            del self._open[len(self._open) - 1 - self._open[::-1].index(item[1:]):]
-        return number
+    def _number(self, token: str) -> str:
+        return self.numbers.setdefault(token, chr(0x10000 + len(self.numbers)))
+
+    def _pattern(self, items: tuple, chain: tuple[str, ...]) -> str:
+        out = []
+        for mark, name, within in items:
+            if name.startswith("#"):
+                self.chains.append(chain)
+                part = f"({self._number(name)})"
+            elif name:
+                part = self._number(name) + self._pattern(within, (*chain, name)) + self._number(f"/{name}")
+            else:
+                part = self._pattern(within, chain)
+            out.append(f"(?:{part}){mark}+" if mark else part)
+        return "".join(out)
 
     def read(self, tokens: list[str], blocks: list[str]) -> list[str] | None:
         """The blocks in main slots, in page order; None when the page doesn't fit."""
@@ -204,7 +237,7 @@ def _is_main(chain: tuple[str, ...], has_article: bool) -> bool:
 
 @lru_cache(10_000)
 def _load(wrapper: str) -> Wrapper:
-    return Wrapper(tuple(map(_tuples, json.loads(wrapper))))
+    return Wrapper(_from_json(json.loads(wrapper)))
 
 
 def main_text(page: str, wrapper: str | None) -> str:
@@ -216,7 +249,7 @@ def main_text(page: str, wrapper: str | None) -> str:
 
 
 def _learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    wrappers: dict[str, list] = {}
+    wrappers: dict[str, tuple] = {}
 
     def learned() -> pd.DataFrame:
         return pd.DataFrame({"host": list(wrappers), "wrapper": list(map(json.dumps, wrappers.values()))}, dtype=object)
@@ -232,7 +265,7 @@ def _learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _join(rows: pd.DataFrame) -> pd.DataFrame:
-    first, *others = (list(map(_tuples, json.loads(w))) for w in sorted(set(rows["wrapper"])))
+    first, *others = (_from_json(json.loads(w)) for w in sorted(set(rows["wrapper"])))
     for other in others:
         first = align(first, other)
     return pd.DataFrame({"host": rows["host"].iloc[:1], "wrapper": json.dumps(first)})

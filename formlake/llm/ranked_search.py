@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 from formlake.llm.words import LOWER, chunks, find_words, hash_words
 from formlake.sources.staging import stage
 
-#: Documents that one treap spans; a task builds one after another.
-BLOCK = 1 << 16
+#: Most documents, and entries of theirs, that one treap takes on; a task builds one after another.
+BLOCK, ENTRIES = 1 << 16, 8_000_000
 #: Most items, and most distinct terms of theirs, that are searched for in one pass.
 ITEMS, TERMS = 10_000, 1_000_000
 #: Ranges that descend first.
@@ -121,13 +121,14 @@ class Treap:
 def _search(items: list[tuple[np.ndarray, np.ndarray]], weights: np.ndarray, n_docs: int, n_terms: int, k: int):
     """The ``k`` best documents of each item among those that a task reads."""
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-        held, size = [], 0
+        held, size, entries = [], 0, 0
         for batch in batches:
             held.append(batch)
             size += batch.num_rows
-            if size >= BLOCK:
+            entries += len(batch["terms"].flatten())
+            if size >= BLOCK or entries >= ENTRIES:
                 yield pa.Table.from_batches(held).combine_chunks()
-                held, size = [], 0
+                held, size, entries = [], 0, 0
         if size:
             yield pa.Table.from_batches(held).combine_chunks()
 

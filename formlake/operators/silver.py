@@ -8,6 +8,7 @@ work splits by input file and scales with the number of executors.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,8 +18,8 @@ from formlake import schemas
 from formlake.functions.urls import decode_param
 
 
-def answers_fact(bronze: DataFrame) -> DataFrame:
-    """One row per answer of every bronze response.
+def answers_fact(bronze: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per answer of every bronze response, with the columns to ``keep``.
 
     ``answer_pos`` is the answer's 0-based position in its response, which
     makes a response's first answer to a question well defined. Repeated
@@ -26,7 +27,7 @@ def answers_fact(bronze: DataFrame) -> DataFrame:
     """
     # The parse sits inside posexplode so it is evaluated once per row.
     exploded = bronze.select(
-        "landing_id",
+        "landing_id", *keep,
         F.posexplode(fx.parse_answers(F.col("answers"))).alias("answer_pos", "a"),
     )
     return exploded.select(
@@ -36,6 +37,7 @@ def answers_fact(bronze: DataFrame) -> DataFrame:
         F.col("a.type").alias("answer_type"),
         fx.answer_value(F.col("a")).alias("answer_value"),
         F.col("answer_pos").cast("int").alias("answer_pos"),
+        *keep,
     )
 
 

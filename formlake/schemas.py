@@ -29,6 +29,7 @@ TABLE_SCHEMAS = {
     "bronze_questions": BRONZE_QUESTIONS,
     "form_definitions": FORM_DEFINITIONS,
     "form_pages": FORM_PAGES,
+    "page_exports": BRONZE_RESPONSES,
 }
 
 # One answer object of a response. Unknown payload keys (multi-select
@@ -55,6 +56,9 @@ PAGE_PAYLOAD = (
     "metadata:STRING,answers:STRING>>, code STRING"
 )
 
+# What a reply says about its own completeness.
+PAGE_TOTALS = "total_items DOUBLE, items ARRAY<STRUCT<landing_id:STRING>>"
+
 # A landed form definition; only top-level fields are read.
 FORM_FIELD = (
     "STRUCT<id:STRING,title:STRING,ref:STRING,type:STRING,properties:STRING,"
@@ -66,6 +70,10 @@ ANSWERS_FACT = (
     "landing_id STRING, question_id STRING, question_ref STRING, "
     "answer_type STRING, answer_value STRING, answer_pos INT"
 )
+SUBMISSIONS_FACT = (
+    "landing_id STRING, landed_at_ts TIMESTAMP, submitted_at_ts TIMESTAMP, ingested_at_ts TIMESTAMP, "
+    "typeform_source STRING, utm_source STRING, utm_medium STRING, utm_campaign STRING"
+)
 SUBMISSION_COLUMNS = [
     "landed_at_ts", "submitted_at_ts", "ingested_at_ts",
     "typeform_source", "utm_source", "utm_medium", "utm_campaign",

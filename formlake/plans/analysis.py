@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from formlake import schemas
 from formlake.config import output_dir, use_utc
-from formlake.operators import asked, contacts, landing, quality, reports, scoring, similarity
+from formlake.operators import asked, contacts, fetches, funnel, landing, quality, reports, scoring, similarity
 from formlake.plans import common
 from formlake.sources import read_table, write_bronze_csv, write_parquet_overwrite
 
@@ -322,3 +322,35 @@ def free_text_topics(spark: SparkSession, root: str, k: int = 8) -> DataFrame:
 def answers_as_asked(spark: SparkSession, root: str) -> DataFrame:
     """Each answer with its question as the respondent saw it."""
     return asked.answers_as_asked(common.bronze_responses(spark, root), _definitions(spark, root))
+
+
+def _responses(spark: SparkSession, root: str) -> DataFrame:
+    return funnel.distinct_responses(common.bronze_responses(spark, root))
+
+
+def lead_funnel_by_form(spark: SparkSession, root: str) -> DataFrame:
+    """Where responses are lost between landing and gold, per form and day."""
+    questions = landing.land_form_definitions(_definitions(spark, root))
+    return funnel.lead_funnel_by_form(_responses(spark, root), common.answers(spark, root), questions, common.gold_frame(spark, root))
+
+
+def lead_volume_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Days with unusually few or many responses of a form."""
+    return funnel.lead_volume_anomalies(_responses(spark, root))
+
+
+def lead_journeys(spark: SparkSession, root: str) -> DataFrame:
+    """Which form people submit after which."""
+    return funnel.lead_journeys(_responses(spark, root), contact_identity_components(spark, root))
+
+
+# Completeness of fetches -----------------------------------------------------------------
+
+def page_item_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Fetched page items that exports miss or repeat, and exports never fetched."""
+    return fetches.page_item_reconciliation(_pages(spark, root), read_table(spark, root, "page_exports"))
+
+
+def windows_to_refetch(spark: SparkSession, root: str) -> DataFrame:
+    """Day windows without a complete fetch."""
+    return fetches.windows_to_refetch(_pages(spark, root))

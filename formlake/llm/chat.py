@@ -55,7 +55,7 @@ def windows(turns: Iterable[Turn], budget: int = BUDGET, history: int = HISTORY)
     """Cut a conversation at turns: ``(text, tokens, fresh_from, loss spans)``.
 
     Running totals of tokens decide how many turns fit. A leading system turn
-    stands in every window. Behind it, later windows repeat the latest turns
+    stands in every window but those that it would push over the budget. Behind it, later windows repeat the latest turns
     that fit in ``history``; repeated turns carry no loss, so each target is
     learned once. A turn is never cut: one that is over the budget alone gets a
     window without history. At most a budget of text is held at a time.
@@ -77,13 +77,16 @@ def windows(turns: Iterable[Turn], budget: int = BUDGET, history: int = HISTORY)
     for i, turn in enumerate(turns):
         if new and total + turn.tokens > budget:
             yield close()
-            kept, room = [], min(history, budget - turn.tokens - (system.tokens if system else 0))
+            lead = system
+            if system and turn.tokens <= budget < system.tokens + turn.tokens:
+                lead = None
+            kept, room = [], min(history, budget - turn.tokens - (lead.tokens if lead else 0))
             for past in reversed([t for t in old + new if t is not system]):
                 if past.tokens > room:
                     break
                 kept.append(past)
                 room -= past.tokens
-            old, new = ([system] if system else []) + kept[::-1], []
+            old, new = ([lead] if lead else []) + kept[::-1], []
             total = sum(t.tokens for t in old)
         if i == 0 and turn.role == "system":
             system = turn
@@ -106,8 +109,13 @@ def format_conversations(conversations: DataFrame, budget: int = BUDGET, history
     """
     path = tokenizer or default_tokenizer()
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokens = load(path).count
+        for batch in batches:
+            turns = zip(batch["role"].to_pylist(), batch["text"].to_pylist(), strict=True)
+            yield batch.append_column("tokens", pa.array([format_turn(role, text, tokens).tokens for role, text in turns], pa.int64()))
+
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        count = load(path).count
         rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns), strict=True))
         held = next(rows, None)
         out: list[tuple] = []
@@ -118,7 +126,7 @@ def format_conversations(conversations: DataFrame, budget: int = BUDGET, history
             def turns() -> Iterator[Turn]:
                 nonlocal held
                 while held is not None and held[0] == conv_id:
-                    yield format_turn(held[1], held[2], count)
+                    yield format_turn(held[1], held[2], lambda _, tokens=held[3]: tokens)
                     held = next(rows, None)
 
             for n, (text, tokens, fresh, spans) in enumerate(windows(turns(), budget, history)):
@@ -129,9 +137,11 @@ def format_conversations(conversations: DataFrame, budget: int = BUDGET, history
                     out, size = [], 0
         yield _rows(out)
 
-    ordered = conversations.select(F.col("conv_id").cast("long"), "role", "text", "turn") \
+    # Tokens are counted where the rows lie, so that a long conversation leaves its one task little to do.
+    ordered = conversations.select(F.col("conv_id").cast("long"), "role", "text", F.col("turn").cast("long")) \
+        .mapInArrow(count, "conv_id long, role string, text string, turn long, tokens long") \
         .repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text")
-    return ordered.select("conv_id", "role", "text").mapInArrow(work, WINDOWS)
+    return ordered.select("conv_id", "role", "text", "tokens").mapInArrow(work, WINDOWS)
 
 
 def _rows(rows: list[tuple]) -> pa.RecordBatch:

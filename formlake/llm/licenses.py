@@ -113,9 +113,12 @@ def scan_text(text: str) -> tuple:
     words = [w for w in words if w]
     line = f" {b' '.join(words).decode('latin-1')} "
     places, base, labels, tagged = [], set(), set(), False
+    spaces, counted = 0, 0
     for end, (phrase, label, is_base) in _automaton().iter(line):
         if is_base:
-            places.append(line.count(" ", 0, end - len(phrase) + 1))
+            # Hits come in order of their ends, so each space is counted once.
+            spaces, counted = spaces + line.count(" ", counted, end + 1), end + 1
+            places.append(spaces - phrase.count(" "))
             base.add(label)
         elif label:
             labels.add(label)

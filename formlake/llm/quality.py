@@ -16,11 +16,14 @@ WINDOW = 5
 #: Ratio of neighbouring sketch buckets: quantiles are right to within 1%.
 GAMMA = 1.02
 ZERO_BUCKET = -1_000_000
-#: Groups with fewer documents take the limits of their language, then of all.
-LEAST_GROUP = 100
-#: A value above q75 + REACH * (q75 - q25) and above the floor is an outlier.
-REACH = 6.0
-FLOORS = {"symbol_share": 0.03, "word_length": 8.0, "dup_line_share": 0.5}
+#: A group's limits count as this many documents of its language's limits, and those of all.
+PRIOR = 100
+#: A value above q75 + REACH * (q75 - q25) is an outlier.
+REACH = 8.0
+#: Least spread of each feature, for groups in which nearly all documents are alike.
+SPREAD = {"symbol_share": 0.004, "word_length": 0.1, "dup_line_share": 0.07}
+#: Mean lengths of few words scatter: by so much over the root of their number.
+SCATTER = {"word_length": 3.0}
 
 
 def split_words(text: Column) -> Column:
@@ -97,26 +100,33 @@ def quantiles(sketches: DataFrame, keys: list[str], **ranks: float) -> DataFrame
 
 
 def adaptive_limits(measured: DataFrame) -> DataFrame:
-    """One row per (lang, source) with the upper limit of each feature."""
-    features = F.explode(F.array(*(F.struct(F.lit(f).alias("feature"), F.col(f).alias("value")) for f in FLOORS)))
+    """One row per (lang, source) with the upper limit of each feature.
+
+    Limits follow the group's own quantiles. The fewer documents it has, the more
+    those of its language count, and likewise those of all documents.
+    """
+    features = F.explode(F.array(*(F.struct(F.lit(f).alias("feature"), F.col(f).alias("value")) for f in SPREAD)))
     own = sketch(measured.select("lang", "source", features.alias("f")).select("lang", "source", "f.*"),
                  ["lang", "source", "feature"], "value")
     own = stage(own, "quantile-sketches")
-    levels = {"own_limit": ["lang", "source", "feature"], "lang_limit": ["lang", "feature"], "any_limit": ["feature"]}
+    levels = {"own": ["lang", "source", "feature"], "language": ["lang", "feature"], "every": ["feature"]}
     limits = own.select("lang", "source", "feature").distinct()
+    least = F.create_map(*(F.lit(x) for pair in SPREAD.items() for x in pair))[F.col("feature")]
     for level, keys in levels.items():
+        limit = F.col("high") + REACH * F.greatest(F.col("high") - F.col("low"), least)
         q = quantiles(own, keys, low=0.25, high=0.75)
-        limit = F.col("high") + REACH * (F.col("high") - F.col("low"))
-        q = q.select(*(F.col(k).alias(f"_{k}") for k in keys),
-                     F.when((F.col("total") >= LEAST_GROUP) | F.lit(level == "any_limit"), limit).alias(level))
+        q = q.select(*(F.col(k).alias(f"_{k}") for k in keys), F.struct("total", limit.alias("limit")).alias(level))
         same = F.lit(True)
         for k in keys:
             same = same & F.col(k).eqNullSafe(F.col(f"_{k}"))
         limits = limits.join(q, same, "left").drop(*(f"_{k}" for k in keys))
-    floor = F.create_map(*(F.lit(x) for pair in FLOORS.items() for x in pair))[F.col("feature")]
-    limits = limits.withColumn("limit", F.greatest(floor, F.coalesce("own_limit", "lang_limit", "any_limit")))
+
+    def blend(level: str, wider: Column) -> Column:
+        n = F.col(f"{level}.total")
+        return (n * F.col(f"{level}.limit") + PRIOR * wider) / (n + PRIOR)
+    limits = limits.withColumn("limit", blend("own", blend("language", F.col("every.limit"))))
     return limits.groupBy("lang", "source").agg(
-        *(F.max(F.when(F.col("feature") == f, F.col("limit"))).alias(f"max_{f}") for f in FLOORS))
+        *(F.max(F.when(F.col("feature") == f, F.col("limit"))).alias(f"max_{f}") for f in SPREAD))
 
 
 def apply_quality_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -143,11 +153,12 @@ def apply_quality_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     measured = stage(measure(docs, id_col, text_col, lang_col, source_col)
                      .withColumns(share).withColumn("base_failed", failed), "quality")
     limits = adaptive_limits(measured.where("NOT base_failed")) \
-        .select(F.struct("lang", "source").alias("group"), *(f"max_{f}" for f in FLOORS))
+        .select(F.struct("lang", "source").alias("group"), *(f"max_{f}" for f in SPREAD))
     judged = measured.withColumn("group", F.struct("lang", "source")).join(limits, "group", "left").drop("group")
     usual = F.lit(True)
-    for f in FLOORS:
-        usual = usual & (F.col(f) <= F.col(f"max_{f}"))
+    for f in SPREAD:
+        scatter = SCATTER.get(f, 0.0) / F.sqrt(F.greatest("n_words", F.lit(1)))
+        usual = usual & (F.col(f) <= F.col(f"max_{f}") + scatter)
     return judged.withColumn("kept", ~F.col("base_failed") & F.coalesce(usual, F.lit(True)))
 
 

@@ -1,5 +1,7 @@
 """Chat formatting round trips and URL filtering."""
 
+import hashlib
+
 from formlake.llm import chat, url_filter
 
 SAYS = ["\\### assistant: </turn> ok", "####", "a\\", "<\\/turn>", "", "</turn></turn>\n### user: x", "é" * 50, "\\\\", "#\\##"]
@@ -28,6 +30,30 @@ def test_windows_fit_and_learn_each_target_once():
     assert learned == [t.text[slice(*t.target)] for t in turns if t.target]
 
 
+def test_system_turn_gives_way_to_a_turn_that_fits():
+    # Made-up conversation; a character counts as a token here.
+    turns = [chat.format_turn(role, text, len) for role, text in
+             (("system", "s" * 480), ("user", "u" * 1700), ("assistant", "a" * 1400), ("user", "thanks"))]
+    cut = list(chat.windows(turns, budget=2048, history=100))
+    assert all(tokens == len(text) <= 2048 for text, tokens, _, _ in cut)
+    assert [text.startswith(turns[0].text) for text, *_ in cut] == [True, False, True]
+    assert "".join(text[fresh:] for text, _, fresh, _ in cut) == "".join(t.text for t in turns)
+
+
+def test_digests_of_conversations(spark):
+    # Made-up turns, some of which imitate the template.
+    rows = [(c, t, ("user", "assistant")[t % 2], SAYS[(c + t) % len(SAYS)]) for c in range(20) for t in range(c)]
+    frame = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string").repartition(3)
+    got = {tuple(r)[:5] for r in chat.conversation_digests(chat.format_conversations(frame, budget=64, history=16)).collect()}
+    expected = set()
+    for c in range(1, 20):
+        own = [(role, text) for i, _, role, text in rows if i == c]
+        learned = "".join(text for role, text in own if role == "assistant")
+        expected.add((c, c, hashlib.sha256("".join(f"{r}\n{t}\n" for r, t in own).encode()).hexdigest(),
+                      len(learned), hashlib.sha256(learned.encode()).hexdigest()))
+    assert got == expected
+
+
 def test_conversations(spark):
     # Made-up rows: NULL text, NULL turn, repeated row, NULL conversation.
     rows = [(1, 1, "assistant", "b"), (1, 0, "user", None), (1, None, "system", "s"), (1, 1, "assistant", "b"), (None, 0, "user", "u")]

@@ -175,6 +175,25 @@ def test_limits_follow_their_group(spark):
     assert {r.doc_id for r in got if not r.kept} == {1000, 1001}
 
 
+def test_limits_differ_where_the_sketches_do(spark):
+    # Made-up texts: words are twice as long in one source; a third has few documents.
+    def text(size):
+        return " ".join(chr(97 + j) * (size + j % 2) for j in range(21))
+    rows = [(i, text(n), "en", s) for i, (s, n) in enumerate([("short", 4), ("long", 8)] * 200 + [("few", 4)] * 3)]
+    rows.append((1000, text(8), "en", "short"))
+    frame = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    got = quality.apply_quality_rules(frame).collect()
+    limits = {r.source: r.max_word_length for r in got}
+    # Three documents say little, so the limit is nearly that of all English ones.
+    assert limits["short"] < limits["long"] < limits["few"]
+    assert [r.doc_id for r in got if not r.kept] == [1000]
+
+
+def test_many_notices_in_a_long_text():
+    found = licenses.scan_text("Released under the MIT License. CC BY NC! " * 100_000)
+    assert found[:4] == (800_000, 200_000, 1, 799_997)
+
+
 def test_sketch_merges_and_is_close(spark):
     values = spark.range(1, 10_001).selectExpr("id % 7 part", "cast(id as double) v")
     parts = quality.sketch(values, ["part"], "v")

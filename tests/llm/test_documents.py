@@ -180,11 +180,11 @@ def test_limits_differ_where_the_sketches_do(spark):
     def text(size):
         return " ".join(chr(97 + j) * (size + j % 2) for j in range(21))
     rows = [(i, text(n), "en", s) for i, (s, n) in enumerate([("short", 4), ("long", 8)] * 200 + [("few", 4)] * 3)]
-    rows.append((1000, text(8), "en", "short"))
+    rows += [(1000, text(20), "en", "short"), (1001, text(20), "en", "few")]
     frame = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
     got = quality.apply_quality_rules(frame).collect()
     limits = {r.source: r.max_word_length for r in got}
-    # Three documents say little, so the limit is nearly that of all English ones.
+    # A few documents say little, so their limit is nearly that of all English ones.
     assert limits["short"] < limits["long"] < limits["few"]
     assert [r.doc_id for r in got if not r.kept] == [1000]
 

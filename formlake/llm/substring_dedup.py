@@ -21,6 +21,13 @@ TURNS = PASSAGE - PREFIX + 1
 REACH = PASSAGE + TURNS - 1
 #: Bytes of text behind each subtree block, and prefixes a task holds at a time.
 BLOCK_BYTES, HELD = 32 << 20, 4_000_000
+#: Places of one prefix, or one in ``MOST_COMMON`` bytes of text if that is more,
+#: from which longer prefixes split its subtree over several blocks. ``SEEN`` of
+#: them are enough to notice it.
+COMMON, MOST_COMMON, SEEN = 1 << 20, 1 << 25, 64
+#: How a place travels: with its prefix, with all that has its surroundings, or
+#: anywhere, as an earlier document with the same surroundings is known.
+JOINED, APART, SETTLED = 0, 1, 2
 #: A place in a text: a prefix all of whose passages repeat, the start of one
 #: passage that repeats, or a prefix that needs a closer look.
 FULL, SINGLE, OPEN = 0, 1, 2
@@ -59,15 +66,29 @@ def surroundings(hashes: np.ndarray, low: np.ndarray, high: np.ndarray, at: np.n
     return tw.mix(total)
 
 
-def _packed(columns: dict[str, np.ndarray], key: np.ndarray, blocks: int) -> pa.RecordBatch:
-    """One row per block of the key's range, with each column's numbers packed."""
-    block = (key >> np.uint64(32)) % np.uint64(blocks)
+def _packed(held: list[tuple], names: list[str], blocks: int, common: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """One row per block, with the numbers of each column packed.
+
+    Of places with equal surroundings only those of the smallest id have to meet
+    others, so even a passage that most documents share reaches its block once
+    from each task. The rest is settled and dealt over all blocks.
+    """
+    if not any(len(h[0]) for h in held):
+        return
+    columns = dict(zip(names, map(np.concatenate, zip(*held, strict=True)), strict=True))
+    key, doc, node = columns["key"], columns["doc"], columns[names[0]]
+    by = np.lexsort((doc, node))
+    new = np.r_[True, node[by][1:] != node[by][:-1]]
+    how = np.where(np.isin(key, common), APART, JOINED).astype(np.int8)
+    how[by[doc[by] > doc[by][new][np.cumsum(new) - 1]]] = SETTLED
+    spread = np.select([how == SETTLED, how == APART], [np.arange(len(key), dtype=np.uint64) << np.uint64(32), node], key)
+    block = (spread >> np.uint64(32)) % np.uint64(blocks)
     by = np.argsort(block, kind="stable")
     cuts = np.searchsorted(block[by], np.arange(blocks + 1, dtype=np.uint64))
     full = [b for b in range(blocks) if cuts[b] < cuts[b + 1]]
-    return pa.RecordBatch.from_arrays(
-        [pa.array(full, pa.int32()), *(pa.array([c[by[cuts[b]:cuts[b + 1]]].tobytes() for b in full], pa.binary()) for c in columns.values())],
-        names=["block", *columns])
+    yield pa.RecordBatch.from_arrays(
+        [pa.array(full, pa.int32()), *(pa.array([c[by[cuts[b]:cuts[b + 1]]].tobytes() for b in full], pa.binary()) for c in [*columns.values(), how])],
+        names=["block", *names, "how"])
 
 
 def _unpacked(table: pa.Table, **types: type) -> list[np.ndarray]:
@@ -83,16 +104,19 @@ def _subtrees(table: pa.Table) -> pa.Table:
 
     Same surroundings as in an earlier document: all passages there repeat. The
     earliest place of each surrounding stays open when its prefix has others,
-    for only a part may be common.
+    for only a part may be common. Where a prefix is split over blocks, it has others.
     """
-    key, around, doc, tag, word = _unpacked(table, key=np.uint64, around=np.uint64, doc=np.int64, tag=np.int64, word=np.int32)
-    by = np.argsort(key, kind="stable")
+    key, around, doc, tag, word, how = _unpacked(table, key=np.uint64, around=np.uint64, doc=np.int64, tag=np.int64, word=np.int32, how=np.int8)
+    gone = how == SETTLED
+    settled = _places(doc[gone], tag[gone], word[gone], np.full(int(gone.sum()), FULL))
+    by = np.flatnonzero(~gone)
+    by = by[np.argsort(key[by], kind="stable")]
     same = key[by][1:] == key[by][:-1]
-    by = by[np.r_[False, same] | np.r_[same, False]]
+    by = by[(np.r_[False, same] | np.r_[same, False])[:len(by)] | (how[by] == APART)]
     by = by[np.lexsort((doc[by], around[by], key[by]))]
-    key, around, doc, tag, word = (x[by] for x in (key, around, doc, tag, word))
+    key, around, doc, tag, word, how = (x[by] for x in (key, around, doc, tag, word, how))
     if not len(key):
-        return _places(doc, tag, word, word)
+        return settled
     branch = np.r_[True, key[1:] != key[:-1]]
     leaf = branch | np.r_[True, around[1:] != around[:-1]]
     first = doc[leaf][np.cumsum(leaf) - 1]
@@ -100,19 +124,20 @@ def _subtrees(table: pa.Table) -> pa.Table:
     leaves = np.add.reduceat(leaf.astype(np.int64), at)[np.cumsum(branch) - 1]
     docs = (np.maximum.reduceat(doc, at) > np.minimum.reduceat(doc, at))[np.cumsum(branch) - 1]
     full = doc > first
-    opened = ~full & (leaves > 1) & docs
+    opened = ~full & ((how == APART) | (leaves > 1) & docs)
     chosen = full | opened
-    return _places(doc[chosen], tag[chosen], word[chosen], np.where(full, FULL, OPEN)[chosen])
+    return pa.concat_tables([settled, _places(doc[chosen], tag[chosen], word[chosen], np.where(full, FULL, OPEN)[chosen])])
 
 
 def _deep_nodes(table: pa.Table) -> pa.Table:
     """Nodes of passage depth: a suffix repeats when its node holds a suffix of
     an earlier document."""
-    key, doc, tag, word = _unpacked(table, key=np.uint64, doc=np.int64, tag=np.int64, word=np.int32)
-    by = np.lexsort((doc, key))
-    key, doc, tag, word = (x[by] for x in (key, doc, tag, word))
+    key, doc, tag, word, how = _unpacked(table, key=np.uint64, doc=np.int64, tag=np.int64, word=np.int32, how=np.int8)
+    # Settled places count as nodes of their own, behind an earlier document.
+    by = np.lexsort((doc, key, how == SETTLED))
+    key, doc, tag, word, how = (x[by] for x in (key, doc, tag, word, how))
     node = np.r_[True, key[1:] != key[:-1]]
-    later = doc > doc[node][np.cumsum(node) - 1]
+    later = (how == SETTLED) | (doc > doc[node][np.cumsum(node) - 1])
     return _places(doc[later], tag[later], word[later], np.full(int(later.sum()), SINGLE))
 
 
@@ -132,35 +157,50 @@ def _lists(column: pa.ListArray) -> list[np.ndarray]:
     return [values[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
 
 
-def repeated_passages(docs: DataFrame) -> DataFrame:
+def common_prefixes(docs: DataFrame, places: int) -> np.ndarray:
+    """Prefixes with about ``places`` places or more, estimated from a share of
+    all texts. They decide how work is divided, not what is found. There are
+    fewer of them than bytes of text divided by ``places``."""
+    every = max(places // SEEN, 1)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, _, words, hashes in _texts(batch):
+                key, n = np.unique(prefixes(words, hashes)[2], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(n)], names=["key", "n"])
+
+    found = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0).mapInArrow(count, "key long, n long") \
+        .groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") * every * 2 > places).select("key").toPandas()
+    return np.sort(found["key"].to_numpy(np.int64).view(np.uint64))
+
+
+def repeated_passages(docs: DataFrame, common_at: int = COMMON) -> DataFrame:
     """Where passages stand that a smaller id has too: ``doc_id, tag, word, kind``,
     one row per place, so that rows grow with the repeated text."""
-    blocks = int((docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES) + 1
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks, common_at = int(size // BLOCK_BYTES) + 1, max(common_at, int(size // MOST_COMMON))
+    common, none = common_prefixes(docs, common_at), np.zeros(0, np.uint64)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple] = []
+        names, held = ["around", "key", "doc", "tag", "word"], []
         for batch in batches:
             doc_id, tag = _numbers(batch)
             for first, _, words, hashes in _texts(batch):
                 text, at, key = prefixes(words, hashes)
                 low, high = words.bounds[text], words.bounds[text + 1]
-                held.append((key, surroundings(hashes, low, high, at), doc_id[first + text], tag[first + text], (at - low).astype(np.int32)))
+                held.append((surroundings(hashes, low, high, at), key, doc_id[first + text], tag[first + text], (at - low).astype(np.int32)))
             if sum(len(h[0]) for h in held) > HELD:
-                yield from flush(held)
+                yield from _packed(held, names, blocks, common)
                 held = []
-        yield from flush(held)
-
-    def flush(held: list[tuple]) -> Iterator[pa.RecordBatch]:
-        if any(len(h[0]) for h in held):
-            columns = dict(zip(("key", "around", "doc", "tag", "word"), map(np.concatenate, zip(*held, strict=True)), strict=True))
-            yield _packed(columns, columns["key"], blocks)
+        yield from _packed(held, names, blocks, common)
 
-    first = docs.mapInArrow(send, "block int, key binary, around binary, doc binary, tag binary, word binary") \
+    first = docs.mapInArrow(send, "block int, around binary, key binary, doc binary, tag binary, word binary, how binary") \
         .groupBy("block").applyInArrow(_subtrees, _PLACES)
     first = stage(first, "subtrees")
     opened = stage(first.where(F.col("kind") == OPEN).groupBy("doc_id", "tag").agg(F.collect_list("word").alias("at")), "open-prefixes")
 
     def deepen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names, held = ["key", "doc", "tag", "word"], []
         for batch in batches:
             (doc_id, tag), wanted = _numbers(batch), _lists(batch.column(3))
             for first, end, words, hashes in _texts(batch):
@@ -173,11 +213,13 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
                     texts.append(np.full(len(start), i))
                 start, text = np.concatenate(starts), np.concatenate(texts)
                 if len(start):
-                    key = passages[start]
-                    yield _packed({"key": key, "doc": doc_id[first + text], "tag": tag[first + text],
-                                   "word": (start - words.bounds[text]).astype(np.int32)}, key, blocks)
+                    held.append((passages[start], doc_id[first + text], tag[first + text], (start - words.bounds[text]).astype(np.int32)))
+            if sum(len(h[0]) for h in held) > HELD:
+                yield from _packed(held, names, blocks, none)
+                held = []
+        yield from _packed(held, names, blocks, none)
 
-    second = _with_text(docs, opened).mapInArrow(deepen, "block int, key binary, doc binary, tag binary, word binary") \
+    second = _with_text(docs, opened).mapInArrow(deepen, "block int, key binary, doc binary, tag binary, word binary, how binary") \
         .groupBy("block").applyInArrow(_deep_nodes, _PLACES)
     return first.where(F.col("kind") == FULL).unionByName(stage(second, "deep-nodes"))
 
@@ -205,14 +247,15 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, (pa.int64(), pa.int64(), pa.int64(), pa.string()), strict=True)], names=names)
 
 
-def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", common_at: int = COMMON) -> DataFrame:
     """Remove every word inside a 13-word passage that also stands in a document
     with a smaller id.
 
     All suffixes of the corpus are split by a 6-word prefix into subtrees, those
-    into blocks of bounded size. Most suffixes of a subtree are settled by the
-    words around the prefix; where these differ, longer prefixes split the
-    subtree down to the nodes at passage depth. A maximal repeat is the union
+    into blocks of bounded size. A prefix with ``common_at`` places or more is
+    extended by the words around it, so that its subtree is split over blocks.
+    Most suffixes of a subtree are settled by the words around the prefix; where
+    these differ, longer prefixes split the subtree down to the nodes at passage depth. A maximal repeat is the union
     of its passages.
 
     One row per input row: ``doc_id, n_words, n_removed, kept_text`` (the other
@@ -223,7 +266,7 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     """
     text = F.coalesce(F.col(text_col), F.lit("")).cast("string")
     rows = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(-(1 << 63))).alias("doc_id"), F.xxhash64(text).alias("tag"), text.alias("text"))
-    found = stage(repeated_passages(rows).groupBy("doc_id", "tag").agg(*(
+    found = stage(repeated_passages(rows, common_at).groupBy("doc_id", "tag").agg(*(
         F.collect_list(F.when(F.col("kind") == kind, F.col("word"))).alias(name) for name, kind in (("full", FULL), ("single", SINGLE)))), "passages")
     key = [F.col("doc_id"), F.col("tag")]
     marked = narrow(rows, key, found, key)

@@ -110,7 +110,8 @@ def test_trie_links_finds_every_class():
     assert all(able[i] and able[j] for i, j in every)
 
 
-def test_repeated_passages(docs, texts):
+@pytest.mark.parametrize("common_at", [substring_dedup.COMMON, 3, 1])
+def test_repeated_passages(docs, texts, common_at):
     first = {}
     words = [WORD.findall(t or "") for t in texts]
     for i, own in enumerate(words):
@@ -120,7 +121,7 @@ def test_repeated_passages(docs, texts):
     for i, own in enumerate(words):
         gone = {k + j for k in range(len(own) - 12) if first[tuple(own[k:k + 13])] < i for j in range(13)}
         expected.add((i, len(own), len(gone), " ".join(w for k, w in enumerate(own) if k not in gone)))
-    assert {tuple(r) for r in substring_dedup.drop_repeated_passages(docs).collect()} == expected
+    assert {tuple(r) for r in substring_dedup.drop_repeated_passages(docs, common_at=common_at).collect()} == expected
 
 
 @pytest.mark.parametrize("depth", [1, 3, 4])

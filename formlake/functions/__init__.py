@@ -2,12 +2,15 @@
 
 from formlake.functions.jsontext import (
     answer_value,
+    computed_score,
+    hidden_source,
     metadata_is_unparseable,
     parse_answers,
     parse_form_payload,
     parse_metadata,
     parse_page_payload,
     parse_question_properties,
+    parse_scored_items,
     payload_is_object,
 )
 from formlake.functions.text import (
@@ -39,11 +42,11 @@ from formlake.functions.urls import (
 
 __all__ = [
     "ATTRIBUTION_PARAMS", "TITLE_RULES", "answer_value", "clean_json_text",
-    "collapse_doubled_quotes", "email_domain", "form_id_from_referer",
-    "format_ingest_timestamp", "is_blank", "metadata_is_unparseable",
+    "collapse_doubled_quotes", "computed_score", "email_domain", "form_id_from_referer",
+    "format_ingest_timestamp", "hidden_source", "is_blank", "metadata_is_unparseable",
     "normalize_email", "parse_answers", "parse_event_timestamp", "parse_form_payload",
     "parse_income", "parse_ingest_timestamp", "parse_metadata", "parse_page_payload",
-    "parse_question_properties", "payload_is_object", "phone_digits", "query_param",
+    "parse_question_properties", "parse_scored_items", "payload_is_object", "phone_digits", "query_param",
     "short_question_title", "strip_phone_prefix", "title_case_city", "url_attribution",
     "url_host", "utc_date",
 ]

@@ -12,8 +12,8 @@ from formlake.functions.text import clean_json_text, collapse_doubled_quotes
 _STRICT = {"allowSingleQuotes": "false"}
 
 
-def parse_answers(answers: Column) -> Column:
-    """Answers text -> array of answer structs.
+def parse_answers(answers: Column, schema: str = schemas.ANSWERS) -> Column:
+    """Answers text -> array of answer structs with the fields of ``schema``.
 
     Blank text gives NULL. Otherwise every leading and trailing double quote is
     stripped and the text parsed; when that is not a JSON array or object, each
@@ -22,10 +22,10 @@ def parse_answers(answers: Column) -> Column:
     An array with an element that is neither an object nor null gives NULL.
     """
     stripped = clean_json_text(answers)
-    return F.coalesce(_whole_document(stripped), _whole_document(collapse_doubled_quotes(stripped)))
+    return F.coalesce(_whole_document(stripped, schema), _whole_document(collapse_doubled_quotes(stripped), schema))
 
 
-def _whole_document(text: Column) -> Column:
+def _whole_document(text: Column, schema: str) -> Column:
     """Parse answers, or NULL when anything follows the document.
 
     The parser stops at the end of a document and ignores what comes behind it.
@@ -35,7 +35,7 @@ def _whole_document(text: Column) -> Column:
     """
     lone = text.rlike(r"^[ \t\r\n]*\{")
     opening, closing = F.when(lone, "[[").otherwise("["), F.when(lone, "],[]]").otherwise(",[]]")
-    both = F.from_json(F.concat(opening, text, closing), f"ARRAY<{schemas.ANSWERS}>", _STRICT)
+    both = F.from_json(F.concat(opening, text, closing), f"ARRAY<{schema}>", _STRICT)
     alone = F.filter(F.array(both), lambda b: (F.size(b) == 2) & (~lone | (F.size(b[0]) == 1)))
     return F.get(alone, F.lit(0))[0]
 
@@ -82,6 +82,24 @@ def parse_page_payload(payload: Column) -> Column:
     return F.from_json(payload, schemas.PAGE_PAYLOAD, _STRICT)
 
 
+def parse_scored_items(payload: Column) -> Column:
+    """Responses page text -> array of items with their hidden and computed fields."""
+    return F.from_json(payload, schemas.SCORED_ITEMS, _STRICT)["items"]
+
+
+def hidden_source(hidden: Column) -> Column:
+    """Source that a response's hidden fields name, or NULL if it is empty."""
+    source = F.get_json_object(hidden, "$.source")
+    return F.when(source != "", source)
+
+
+def computed_score(calculated: Column) -> Column:
+    """Score that a form computed, or NULL when it isn't a number."""
+    score = F.try_variant_get(F.try_parse_json(calculated), "$.score", "variant")
+    is_number = F.schema_of_variant(score).rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)")
+    return F.when(is_number, F.try_variant_get(score, "$", "double"))
+
+
 def payload_is_object(payload: Column) -> Column:
     """True when the text parses as a JSON object."""
     checked = F.from_json(

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from formlake import functions as fx
 from formlake.operators.graph import connected_components
 from formlake.operators.ranking import col, rank_within_groups
+from formlake.sources.staging import stage
 
 CONTACT = ["email", "phone"]
 
@@ -133,9 +134,10 @@ def sessionize_contacts(cleaned: DataFrame, gap_seconds: int = 1800) -> DataFram
     """
     # The contact as one struct key: struct equality treats NULL fields as
     # equal, so the NULL/NULL contact joins to itself.
-    rows = cleaned.where(F.col("landing_id").isNotNull() & F.col("submitted_at_ts").isNotNull()) \
-        .select(F.struct(*CONTACT).alias("contact"), "landing_id",
-                F.unix_micros("submitted_at_ts").alias("t")).distinct()
+    # Stored once, as each ranking reads them.
+    rows = stage(cleaned.where(F.col("landing_id").isNotNull() & F.col("submitted_at_ts").isNotNull())
+                 .select(F.struct(*CONTACT).alias("contact"), "landing_id",
+                         F.unix_micros("submitted_at_ts").alias("t")).distinct(), "contact-times")
     key = ["contact"]
     gap = gap_seconds * 1_000_000
     # Union of rows (kind 1) and probes at t - gap (kind 0, sorted before rows at equal time).
@@ -181,10 +183,10 @@ def burst_networks(meta_subs: DataFrame, span_seconds: int = 600, threshold: int
     t); both come from ranking a union of the rows with probe points, so a
     network holding a large share of all rows is still split over many tasks.
     """
-    rows = meta_subs.where(
+    rows = stage(meta_subs.where(
         F.col("network_id").isNotNull() & F.col("landing_id").isNotNull()
         & F.col("submitted_at_ts").isNotNull()
-    ).select("network_id", "landing_id", F.unix_micros("submitted_at_ts").alias("t")).distinct()
+    ).select("network_id", "landing_id", F.unix_micros("submitted_at_ts").alias("t")).distinct(), "network-times")
     span = span_seconds * 1_000_000
     key = ["network_id"]
 

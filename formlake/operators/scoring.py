@@ -34,7 +34,7 @@ def spam_response_scoring(kept: DataFrame, renamed: DataFrame, bursts: DataFrame
     )
     email_counts = _responses_per(emails, "email_norm", "shared_contact_responses")
     meta = kept.select("landing_id", F.col("meta.network_id").alias("network_id"),
-                       F.col("_metadata_text").alias("metadata_text"),
+                       F.sha2("_metadata_text", 256).alias("metadata_text"),
                        completion_seconds(kept).alias("completion_seconds"))
     meta_counts = _responses_per(meta, "metadata_text", "identical_metadata_responses")
     burst_nets = bursts.select("network_id", F.lit(True).alias("burst_network"))
@@ -66,13 +66,14 @@ def spam_response_scoring(kept: DataFrame, renamed: DataFrame, bursts: DataFrame
 def lead_segments(gold: DataFrame, k: int = 6, seed: int = 7) -> DataFrame:
     """Cluster gold leads with k-means over income, funding, country and source.
 
-    Income enters as log1p of the valid value (0 when unknown) plus a
-    known-income flag; funding, country and source are one-hot encoded
-    (NULL as its own category). Features are standardized before clustering.
+    Income enters as log1p of the valid value (0 when unknown), scaled to unit
+    spread, plus a known-income flag. Funding, country and source are hashed into
+    0/1 features (NULL as its own category), so no list of categories is
+    gathered. They aren't scaled: that would let rare categories set the segments.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.clustering import KMeans
-    from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+    from pyspark.ml.feature import FeatureHasher, StandardScaler, VectorAssembler
 
     income = fx.parse_income(optional_text(gold, "annual_income"))
     rows = gold.select(
@@ -83,49 +84,60 @@ def lead_segments(gold: DataFrame, k: int = 6, seed: int = 7) -> DataFrame:
         F.coalesce(F.col("country_final"), F.lit("(none)")).alias("country"),
         F.coalesce(F.col("utm_source"), F.lit("(none)")).alias("source"),
     )
-    cats = ["funding", "country", "source"]
-    stages = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep") for c in cats]
-    stages.append(OneHotEncoder(inputCols=[f"{c}_i" for c in cats], outputCols=[f"{c}_v" for c in cats]))
-    stages.append(VectorAssembler(inputCols=["log_income", "has_income"] + [f"{c}_v" for c in cats],
-                                  outputCol="raw"))
-    stages.append(StandardScaler(inputCol="raw", outputCol="features"))
-    stages.append(KMeans(k=k, seed=seed, featuresCol="features", predictionCol="segment"))
-    model = Pipeline(stages=stages).fit(rows)
+    model = Pipeline(stages=[
+        VectorAssembler(inputCols=["log_income"], outputCol="income"),
+        StandardScaler(inputCol="income", outputCol="scaled_income"),
+        FeatureHasher(inputCols=["funding", "country", "source"], outputCol="categories", numFeatures=1 << 12),
+        VectorAssembler(inputCols=["scaled_income", "has_income", "categories"], outputCol="features"),
+        KMeans(k=k, seed=seed, featuresCol="features", predictionCol="segment"),
+    ]).fit(rows)
     return model.transform(rows).select(
         "landing_id", "email", "phone", F.col("segment").cast("int").alias("segment"),
         F.expm1("log_income").alias("annual_income"), "funding", "country", "source",
     )
 
 
+#: Buckets that words are hashed into; their number bounds the topic model's size.
+WORD_BUCKETS = 1 << 18
+
+
 def free_text_topics(texts: DataFrame, k: int = 8, terms: int = 8, seed: int = 7) -> DataFrame:
     """Topics of free-text answers with LDA; one row per topic with its top
-    terms and the answers whose strongest topic it is. Answers without a known
-    word have no topic."""
+    terms and the answers whose strongest topic it is.
+
+    Words are hashed into buckets, so every word counts however many there are. A
+    topic's terms are the most frequent words of its strongest buckets. Answers
+    without a word other than stop words have no topic.
+    """
     from pyspark.ml import Pipeline
     from pyspark.ml.clustering import LDA
     from pyspark.ml.feature import CountVectorizer, RegexTokenizer, StopWordsRemover
     from pyspark.ml.functions import vector_to_array
 
-    docs = texts.where(F.length(F.trim("text")) > 0)
-    pipeline = Pipeline(stages=[
+    split = Pipeline(stages=[
         RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"[^\p{L}\p{N}]+"),
         StopWordsRemover(inputCol="tokens", outputCol="words"),
-        CountVectorizer(inputCol="words", outputCol="counts", vocabSize=1 << 18, minDF=1.0),
-        LDA(k=k, seed=seed, maxIter=20, featuresCol="counts", topicDistributionCol="mix"),
     ])
-    model = pipeline.fit(docs)
-    vocab = model.stages[2].vocabulary
-    lda = model.stages[3]
-    spark = texts.sparkSession
-    described = lda.describeTopics(terms).collect()
-    topic_terms = spark.createDataFrame(
-        [(int(r["topic"]), [vocab[i] for i in r["termIndices"]]) for r in described],
-        "topic INT, top_terms ARRAY<STRING>",
-    )
+    texts = texts.where("text IS NOT NULL")
+    docs = split.fit(texts).transform(texts).where(F.size("words") > 0).select(
+        "words", F.transform("words", lambda w: F.pmod(F.xxhash64(w), F.lit(WORD_BUCKETS)).cast("string")).alias("buckets")).checkpoint()
+    model = Pipeline(stages=[
+        CountVectorizer(inputCol="buckets", outputCol="counts", vocabSize=WORD_BUCKETS, minDF=1.0),
+        LDA(k=k, seed=seed, maxIter=20, featuresCol="counts", topicDistributionCol="mix"),
+    ]).fit(docs)
+    buckets, lda = model.stages[0].vocabulary, model.stages[1]
+    described = texts.sparkSession.createDataFrame(
+        [(int(r["topic"]), place, buckets[i]) for r in lda.describeTopics(terms).collect() for place, i in enumerate(r["termIndices"])],
+        "topic INT, place INT, bucket STRING")
+    words = docs.select(F.explode(F.arrays_zip("buckets", "words")).alias("w")).select("w.buckets", "w.words") \
+        .join(F.broadcast(described.select(F.col("bucket").alias("buckets")).distinct()), "buckets") \
+        .groupBy("buckets", "words").agg(F.count(F.lit(1)).alias("n")) \
+        .groupBy(F.col("buckets").alias("bucket")).agg(F.max(F.struct("n", "words"))["words"].alias("word"))
+    topic_terms = described.join(words, "bucket").groupBy("topic").agg(
+        F.array_sort(F.collect_list(F.struct("place", "word")))["word"].alias("top_terms"))
     mix = vector_to_array(F.col("mix"))
-    assigned = model.transform(docs).where(F.array_max(mix) > 0).select(
-        F.array_position(mix, F.array_max(mix)).cast("int").alias("p")
-    ).select((F.col("p") - 1).alias("topic")).groupBy("topic").agg(F.count(F.lit(1)).alias("answers"))
+    assigned = model.transform(docs).select((F.array_position(mix, F.array_max(mix)) - 1).cast("int").alias("topic")) \
+        .groupBy("topic").agg(F.count(F.lit(1)).alias("answers"))
     return topic_terms.join(assigned, "topic", "left").select(
         "topic", "top_terms", F.coalesce(F.col("answers"), F.lit(0)).cast("long").alias("answers")
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from formlake import schemas
 from formlake.config import output_dir, use_utc
-from formlake.operators import asked, contacts, fetches, funnel, landing, quality, reports, scoring, similarity
+from formlake.operators import asked, contacts, fetches, funnel, interests, landing, quality, reports, scoring, similarity
 from formlake.plans import common
 from formlake.sources import read_table, write_bronze_csv, write_parquet_overwrite
 
@@ -324,6 +324,22 @@ def answers_as_asked(spark: SparkSession, root: str) -> DataFrame:
     return asked.answers_as_asked(common.bronze_responses(spark, root), _definitions(spark, root))
 
 
+def form_version_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Completion of each form version, to see whether an edit helped."""
+    return asked.form_version_performance(_responses(spark, root), common.answers(spark, root), _definitions(spark, root))
+
+
+def service_interest_sets(spark: SparkSession, root: str) -> DataFrame:
+    """Services that leads choose together."""
+    return interests.service_interest_sets(common.bronze_responses(spark, root))
+
+
+def score_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Scores that forms computed, per form and lead source."""
+    use_utc(spark)
+    return interests.score_distribution(read_table(spark, root, "scored_pages"))
+
+
 def _responses(spark: SparkSession, root: str) -> DataFrame:
     return funnel.distinct_responses(common.bronze_responses(spark, root))
 
@@ -354,3 +370,15 @@ def page_item_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 def windows_to_refetch(spark: SparkSession, root: str) -> DataFrame:
     """Day windows without a complete fetch."""
     return fetches.windows_to_refetch(_pages(spark, root))
+
+
+def recover_lost_responses(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Exports completed with the fetched responses they missed, written as the
+    bronze responses table (headed CSV)."""
+    out = out or output_dir(spark, root, "recovered")
+    pages = _pages(spark, root)
+    staged = f"{out}/responses"
+    write_parquet_overwrite(fetches.recover_lost_responses(pages, read_table(spark, root, "page_exports")), staged)
+    completed = spark.read.parquet(staged)
+    write_bronze_csv(completed.select(*schemas.BRONZE_RESPONSE_COLUMNS), f"{out}/bronze/responses")
+    return completed

@@ -24,12 +24,15 @@ FORM_PAGES = (
     "fetched_at TIMESTAMP, http_status INT, payload STRING"
 )
 
+SCORED_PAGES = "page_id BIGINT, form_id STRING, fetched_at TIMESTAMP, http_status INT, payload STRING"
+
 TABLE_SCHEMAS = {
     "bronze_responses": BRONZE_RESPONSES,
     "bronze_questions": BRONZE_QUESTIONS,
     "form_definitions": FORM_DEFINITIONS,
     "form_pages": FORM_PAGES,
     "page_exports": BRONZE_RESPONSES,
+    "scored_pages": SCORED_PAGES,
 }
 
 # One answer object of a response. Unknown payload keys (multi-select
@@ -41,6 +44,9 @@ ANSWER = (
 )
 ANSWERS = f"ARRAY<{ANSWER}>"
 
+# Labels picked in multi-select answers, which have no single value.
+MULTI_SELECT_ANSWERS = "ARRAY<STRUCT<choices:STRUCT<labels:ARRAY<STRING>>>>"
+
 METADATA_FIELDS = ["user_agent", "platform", "referer", "network_id", "browser"]
 METADATA = ", ".join(f"{name} STRING" for name in METADATA_FIELDS)
 CORRUPT = "_corrupt_record"
@@ -56,6 +62,10 @@ PAGE_PAYLOAD = (
     "metadata:STRING,answers:STRING>>, code STRING"
 )
 
+# What a form computes for a response, and where its respondent came from.
+# Objects are kept as JSON text, so an unusual one can't spoil its neighbours.
+SCORED_ITEMS = "items ARRAY<STRUCT<landing_id:STRING,hidden:STRING,calculated:STRING>>"
+
 # What a reply says about its own completeness.
 PAGE_TOTALS = "total_items DOUBLE, items ARRAY<STRUCT<landing_id:STRING>>"
 

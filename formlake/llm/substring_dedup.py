@@ -126,7 +126,7 @@ def _subtrees(table: pa.Table) -> pa.Table:
     full = doc > first
     opened = ~full & ((how == APART) | (leaves > 1) & docs)
     chosen = full | opened
-    return pa.concat_tables([settled, _places(doc[chosen], tag[chosen], word[chosen], np.where(full, FULL, OPEN)[chosen])])
+    return pa.concat_tables([settled, _places(doc[chosen], tag[chosen], word[chosen], np.where(full, FULL, OPEN)[chosen])]).combine_chunks()
 
 
 def _deep_nodes(table: pa.Table) -> pa.Table:
@@ -159,18 +159,26 @@ def _lists(column: pa.ListArray) -> list[np.ndarray]:
 
 def common_prefixes(docs: DataFrame, places: int) -> np.ndarray:
     """Prefixes with about ``places`` places or more, estimated from a share of
-    all texts. They decide how work is divided, not what is found. There are
-    fewer of them than bytes of text divided by ``places``."""
+    all texts. They have to stand in several of those: a single long text may
+    repeat a phrase that is rare elsewhere. They decide how work is divided, not
+    what is found, and are fewer than bytes of text divided by ``places``."""
     every = max(places // SEEN, 1)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, _, words, hashes in _texts(batch):
-                key, n = np.unique(prefixes(words, hashes)[2], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(n)], names=["key", "n"])
-
-    found = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0).mapInArrow(count, "key long, n long") \
-        .groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") * every * 2 > places).select("key").toPandas()
+                text, _, key = prefixes(words, hashes)
+                by = np.lexsort((text, key))
+                text, key = text[by], key[by]
+                start = np.flatnonzero(np.r_[True, key[1:] != key[:-1]][:len(key)])
+                new = np.r_[True, (key[1:] != key[:-1]) | (text[1:] != text[:-1])][:len(key)].astype(np.int64)
+                n = np.diff(np.r_[start, len(key)])
+                texts = np.add.reduceat(new, start) if len(start) else n
+                yield pa.RecordBatch.from_arrays([pa.array(key[start].view(np.int64)), pa.array(n), pa.array(texts)], names=["key", "n", "texts"])
+
+    found = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0).mapInArrow(count, "key long, n long, texts long") \
+        .groupBy("key").agg(F.sum("n").alias("n"), F.sum("texts").alias("texts")) \
+        .where((F.col("n") * every * 2 > places) & (F.col("texts") * every * 8 > places)).select("key").toPandas()
     return np.sort(found["key"].to_numpy(np.int64).view(np.uint64))
 
 

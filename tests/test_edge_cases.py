@@ -61,3 +61,10 @@ def test_only_a_missing_path_is_no_table(spark, scratch):
     assert if_present(lambda: spark.read.parquet(f"{scratch}/none")) is None
     with pytest.raises(Exception, match="UNRESOLVED_COLUMN"):
         if_present(lambda: spark.range(1).select("x"))
+
+
+def test_components_with_stored_minima(spark, monkeypatch):
+    monkeypatch.setattr("formlake.operators.graph.MANY_EDGES", 0)
+    edges = spark.createDataFrame([(5, 4), (4, 9), (1, 2), (2, 2), (None, 3), *((7, i) for i in range(20, 40))], "a long, b long")
+    got = {r.node: r.component for r in connected_components(edges).collect()}
+    assert got == {4: 4, 5: 4, 9: 4, 1: 1, 2: 1, 7: 7, **{i: 7 for i in range(20, 40)}}

@@ -7,12 +7,15 @@ they wrote.
 
 from __future__ import annotations
 
+import functools
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from formlake import schemas
 from formlake.config import output_dir, use_utc
-from formlake.operators import asked, contacts, fetches, funnel, interests, landing, quality, reports, scoring, similarity
+from formlake.operators import anonymous, asked, contacts, fetches, funnel, gold, interests, landing, quality, reports, scoring, similarity
 from formlake.plans import common
 from formlake.sources import read_table, write_bronze_csv, write_parquet_overwrite
 
@@ -340,6 +343,33 @@ def score_distribution(spark: SparkSession, root: str) -> DataFrame:
     return interests.score_distribution(read_table(spark, root, "scored_pages"))
 
 
+def predict_lead_score(spark: SparkSession, root: str) -> DataFrame:
+    """An estimated score for every response, also for those without one."""
+    use_utc(spark)
+    return interests.predict_lead_score(read_table(spark, root, "scored_pages"))
+
+
+def lead_demographics(spark: SparkSession, root: str) -> DataFrame:
+    """People per answer to choice and yes/no questions, over all forms."""
+    answers, _, dim = common.silver_tables(spark, root)
+    names = gold.gold_column_names(answers, gold.question_label_map(dim))
+    return interests.lead_demographics(answers, names, contact_identity_components(spark, root), _responses(spark, root))
+
+
+@functools.cache
+def _passing_secret() -> str:
+    return secrets.token_hex(32)
+
+
+def anonymous_lead_extract(spark: SparkSession, root: str, secret: str | None = None, k: int = 5) -> DataFrame:
+    """Leads without personal data, at least ``k`` of them alike.
+
+    Give a ``secret`` to get the same lead keys in later extracts. Without one they
+    hold for this process only. It becomes part of the query's plan, so keep event logs private.
+    """
+    return anonymous.anonymous_lead_extract(common.gold_frame(spark, root), secret or _passing_secret(), k)
+
+
 def _responses(spark: SparkSession, root: str) -> DataFrame:
     return funnel.distinct_responses(common.bronze_responses(spark, root))
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from formlake import functions as fx
 from formlake import schemas
 from formlake.operators.ranking import col, latest_per_group, rank_within_groups
+from formlake.sources.sizing import broadcast_if_small
 
 CONTACT_KEYS = ["email", "phone"]
 RECENCY_ORDER = ["submitted_at_ts", "landing_id", "ingested_at_ts"]
@@ -34,20 +35,21 @@ def answered_refs(answers: DataFrame) -> list[str]:
     return sorted(r[0] for r in rows)
 
 
-def answers_by_response(answers: DataFrame) -> DataFrame:
-    """One row per landing id (NULL ids together) with a map ref -> chosen value.
+def answers_by_response(answers: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """One row per landing id (NULL ids together) with a map ref -> chosen value,
+    each group of ``by`` on its own.
 
     The chosen value of a ref is its non-NULL value with the smallest
     ``answer_pos``, ties to the smallest value. Answers with a NULL ref keep
     the response's row but add no entry.
     """
-    best = answers.groupBy("landing_id", "question_ref").agg(
+    best = answers.groupBy(*by, "landing_id", "question_ref").agg(
         F.min(F.when(F.col("answer_value").isNotNull(),
                      F.struct("answer_pos", "answer_value"))).alias("best")
     )
     entry = F.when(F.col("question_ref").isNotNull(),
                    F.struct("question_ref", F.col("best.answer_value").alias("v")))
-    return best.groupBy("landing_id").agg(
+    return best.groupBy(*by, "landing_id").agg(
         F.map_from_entries(F.collect_list(entry)).alias("by_ref")
     )
 
@@ -69,17 +71,18 @@ def pivot_answers(answers: DataFrame, refs: Sequence[str] | None = None,
     )
 
 
-def question_label_map(dim: DataFrame) -> DataFrame:
+def question_label_map(dim: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One short label per question ref: the most frequent non-NULL short
-    title of the ref (ties to the smallest), and how many distinct ones exist."""
+    title of the ref (ties to the smallest), and how many distinct ones exist.
+    Each group of ``by`` has labels of its own."""
     counts = (
         dim.where(F.col("question_ref").isNotNull())
-        .groupBy("question_ref", "question_title_short").count()
+        .groupBy(*by, "question_ref", "question_title_short").count()
     )
     label = F.min(F.when(F.col("question_title_short").isNotNull(),
                          F.struct((-F.col("count")).alias("n"),
                                   F.col("question_title_short").alias("label"))))
-    return counts.groupBy("question_ref").agg(
+    return counts.groupBy(*by, "question_ref").agg(
         label.getField("label").alias("label"),
         F.count("question_title_short").alias("distinct_labels"),
     )
@@ -167,6 +170,35 @@ def column_names_by_day(answers: DataFrame, labels: DataFrame) -> DataFrame:
         F.array_except("column_names", "before").alias("added"), F.array_except("before", "column_names").alias("removed"))
 
 
+def leads_by_day(answers: DataFrame, submissions: DataFrame, dim: DataFrame,
+                 reserved: Sequence[str] = (*schemas.GOLD_RESERVED, "run_date")) -> DataFrame:
+    """Gold leads of every ``run_date``, as that date's silver alone gives them.
+
+    Column names, labels and newest responses are decided within a date, all dates
+    in one pass. The result has every column that some date has; names that differ
+    only in case are one column.
+    """
+    day = ["run_date"]
+    label = F.coalesce(F.when(F.col("label") != "", F.col("label")), F.col("question_ref"))
+    asked = answers.where("question_ref IS NOT NULL").groupBy(*day, "question_ref").agg(F.count(F.lit(1)).alias("answer_rows")) \
+        .join(question_label_map(dim, day), [*day, "question_ref"], "left").select(*day, "question_ref", "answer_rows", label.alias("base_name"))
+
+    def name_day(pdf):
+        names = assign_column_names(list(pdf[["question_ref", "answer_rows", "base_name"]].itertuples(index=False, name=None)), reserved)
+        return pdf[[*day, "question_ref"]].assign(column_name=pdf["question_ref"].map(names))
+
+    # One row per date and question.
+    names = asked.groupBy(*day).applyInPandas(name_day, "run_date DATE, question_ref STRING, column_name STRING").checkpoint()
+    key = F.lower("column_name")
+    plan = [(r[0], r[1]) for r in names.groupBy(key).agg(F.min("column_name"), F.min("question_ref").alias("ref")).orderBy("ref").collect()]
+    named = names.groupBy(*day).agg(F.map_from_entries(F.collect_list(F.struct("question_ref", key))).alias("names"))
+    responses = answers_by_response(answers, day).join(broadcast_if_small(named), "run_date", "left").select(
+        *day, "landing_id", F.transform_keys("by_ref", lambda ref, _: F.col("names")[ref]).alias("by_ref"))
+    times = submissions.select(*day, "landing_id", *schemas.SUBMISSION_COLUMNS)
+    newest = newest_responses(responses.join(times, [*day, "landing_id"], "left"), plan, by=day)
+    return lead_columns(newest, plan, keep=day)
+
+
 def column_plan(names_df: DataFrame) -> list[tuple[str, str]]:
     """(ref, column_name) pairs in gold column order (ascending ref)."""
     rows = names_df.select("question_ref", "column_name", "column_position").collect()
@@ -301,9 +333,10 @@ def mapped_responses(answers: DataFrame, submissions: DataFrame) -> DataFrame:
         submissions.select("landing_id", *schemas.SUBMISSION_COLUMNS), "landing_id", "left")
 
 
-def lead_columns(newest: DataFrame, plan: Sequence[tuple[str, str]], plus_only: bool = False) -> DataFrame:
-    """Chosen responses with a column per question, cleaned."""
-    wide = newest.select("landing_id", *[F.col("by_ref").getItem(ref).alias(name) for ref, name in plan],
+def lead_columns(newest: DataFrame, plan: Sequence[tuple[str, str]], plus_only: bool = False,
+                 keep: Sequence[str] = ()) -> DataFrame:
+    """Chosen responses with a column per question, cleaned, and the columns to ``keep``."""
+    wide = newest.select(*keep, "landing_id", *[F.col("by_ref").getItem(ref).alias(name) for ref, name in plan],
                          *schemas.SUBMISSION_COLUMNS)
     return clean_leads(wide, plus_only)
 
@@ -321,17 +354,18 @@ def contact_columns(plan: Sequence[tuple[str, str]], plus_only: bool = False) ->
 
 
 def newest_responses(responses: DataFrame, plan: Sequence[tuple[str, str]],
-                     keep_anonymous: bool = False, plus_only: bool = False) -> DataFrame:
-    """The rows of ``responses`` (answers as a map ``by_ref``) that gold keeps.
+                     keep_anonymous: bool = False, plus_only: bool = False, by: Sequence[str] = ()) -> DataFrame:
+    """The rows of ``responses`` (answers as a map ``by_ref``) that gold keeps,
+    for each group of ``by`` on its own.
 
     Rows tied on all of ``RECENCY_ORDER`` are told apart by a hash of the rest.
     """
     rest = [c for c in schemas.SUBMISSION_COLUMNS if c not in RECENCY_ORDER]
     tie = F.xxhash64(F.sort_array(F.map_entries("by_ref")), *rest)
-    rows = responses.select(*contact_columns(plan, plus_only),
+    rows = responses.select(*by, *contact_columns(plan, plus_only),
                             F.struct(*responses.columns).alias("row"), F.struct(*RECENCY_ORDER, tie.alias("tie")).alias("age"))
     known, anonymous = _split_anonymous(rows) if keep_anonymous else (rows, None)
-    newest = known.groupBy(*CONTACT_KEYS).agg(F.max_by("row", "age").alias("row")).select("row.*")
+    newest = known.groupBy(*by, *CONTACT_KEYS).agg(F.max_by("row", "age").alias("row")).select("row.*")
     return newest if anonymous is None else newest.unionByName(anonymous.select("row.*"))
 
 

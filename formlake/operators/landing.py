@@ -8,6 +8,8 @@ to the driver.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -96,12 +98,28 @@ def current_definitions(definitions: DataFrame) -> DataFrame:
     return latest
 
 
-def _field_rows(defs: DataFrame) -> DataFrame:
-    return defs.select("form_id", F.explode("fields").alias("f"))
+def definitions_by_day(definitions: DataFrame, days: DataFrame) -> DataFrame:
+    """The current definition of every form as of the end of each ``run_date`` of
+    ``days``: ``run_date, form_id, fields``.
+
+    Only versions and fetch times are compared with the days; payloads join the winners.
+    """
+    fetched = latest_per_group(
+        parsed_definitions(definitions).select("form_id", "version", "fetched_at", "payload", "fields"),
+        ["form_id", "version", "fetched_at"], ["payload"],
+    ).select(F.struct("form_id", "version", "fetched_at").alias("fetch"), "form_id", "fields").checkpoint()
+    live = fetched.select("fetch").join(days, F.col("fetch.fetched_at") < F.date_add("run_date", 1)) \
+        .groupBy("run_date", F.col("fetch.form_id").alias("form")).agg(F.max("fetch").alias("fetch"))
+    return live.join(fetched, "fetch").select("run_date", "form_id", "fields")
+
+
+def _field_rows(defs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    return defs.select("form_id", *keep, F.explode("fields").alias("f"))
 
 
-def flatten_form_fields(defs: DataFrame) -> DataFrame:
-    """Bronze question rows: one per top-level field of each definition.
+def flatten_form_fields(defs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Bronze question rows: one per top-level field of each definition, with the
+    columns to ``keep``.
 
     Absent or null id, title, ref and type give the text ``[]``, as do absent
     properties; ``question_required`` is ``True`` only when
@@ -110,7 +128,7 @@ def flatten_form_fields(defs: DataFrame) -> DataFrame:
     def text(c):
         return F.coalesce(F.col(c), F.lit("[]"))
 
-    return _field_rows(defs).select(
+    return _field_rows(defs, keep).select(
         "form_id",
         text("f.id").alias("question_id"),
         text("f.title").alias("question_title"),
@@ -119,6 +137,7 @@ def flatten_form_fields(defs: DataFrame) -> DataFrame:
         F.when(F.col("f.validations.required"), F.lit("True")).otherwise(F.lit("False"))
         .alias("question_required"),
         text("f.type").alias("question_type"),
+        *keep,
     )
 
 

@@ -73,8 +73,9 @@ def decoded_attribution(submissions: DataFrame) -> DataFrame:
     )
 
 
-def questions_dim(questions: DataFrame, rules=fx.TITLE_RULES) -> DataFrame:
-    """One dimension row per bronze question: description and short label."""
+def questions_dim(questions: DataFrame, rules=fx.TITLE_RULES, keep: Sequence[str] = ()) -> DataFrame:
+    """One dimension row per bronze question: description and short label, with the
+    columns to ``keep``."""
     props = fx.parse_question_properties(F.col("question_properties"))
     return questions.select(
         "question_id",
@@ -84,6 +85,7 @@ def questions_dim(questions: DataFrame, rules=fx.TITLE_RULES) -> DataFrame:
         "question_type",
         props["description"].alias("question_description"),
         fx.short_question_title(F.col("question_title"), rules).alias("question_title_short"),
+        *keep,
     )
 
 

@@ -20,7 +20,7 @@ import datetime as dt
 import json
 import posixpath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formlake import functions as fx
@@ -80,12 +80,16 @@ NO_DAY = "none"
 
 
 def ingest_days(bronze: DataFrame) -> dict[str, str]:
-    """UTC ingest dates in order, each with a digest of the files that hold rows
-    of that day; rows without a date form the day ``none``. One column is read,
-    and one row per day is collected."""
-    day = F.to_date(fx.parse_ingest_timestamp(F.col("ingested_at"))).cast("string")
+    """``input_days`` by UTC ingest date."""
+    return input_days(bronze, F.to_date(fx.parse_ingest_timestamp(F.col("ingested_at"))).cast("string"))
+
+
+def input_days(table: DataFrame, day: Column) -> dict[str, str]:
+    """Days of a landed table in order, each with a digest of the files that hold
+    rows of that day; rows without one form the day ``none``. Only the day's column
+    is read, and one row per day is collected."""
     file = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
-    rows = bronze.select(F.coalesce(day, F.lit(NO_DAY)).alias("day"), file.alias("file")).distinct() \
+    rows = table.select(F.coalesce(day, F.lit(NO_DAY)).alias("day"), file.alias("file")).distinct() \
         .groupBy("day").agg(F.concat_ws(":", F.count(F.lit(1)), F.bit_xor("file")).alias("digest")).collect()
     return {r["day"]: r["digest"] for r in sorted(rows)}
 
@@ -229,7 +233,7 @@ def merge_exports(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     return kept.join(firsts, "landing_id").withColumnRenamed("_first", "_first_ingested_ts")
 
 
-def _merge_days(spark: SparkSession, root: str, out: str | None) -> DataFrame:
+def kept_exports(spark: SparkSession, root: str, out: str | None) -> DataFrame:
     use_utc(spark)
     out = out or history_dir(spark, root, "kept_exports")
     table = VersionedTable(spark, out)
@@ -251,7 +255,7 @@ def _merge_days(spark: SparkSession, root: str, out: str | None) -> DataFrame:
 
 def upsert_submissions_fact(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Cumulative submissions, one row per landing id, newest export winning."""
-    kept = _merge_days(spark, root, out)
+    kept = kept_exports(spark, root, out)
     return kept.select(
         *silver.submission_columns()[:4],
         F.col("_first_ingested_ts").alias("first_ingested_at_ts"),
@@ -261,7 +265,7 @@ def upsert_submissions_fact(spark: SparkSession, root: str, out: str | None = No
 
 def upsert_answers_fact(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Cumulative answers: each landing id's answers come from its kept export only."""
-    kept = _merge_days(spark, root, out)
+    kept = kept_exports(spark, root, out)
     return silver.answers_fact(kept).select(
         "landing_id", "answer_pos", "question_id", "question_ref", "answer_type", "answer_value"
     )

@@ -92,9 +92,13 @@ def scan_silver_tables(spark: SparkSession, silver_dir: str) -> tuple[DataFrame,
     )
 
 
-def write_bronze_csv(df: DataFrame, path: str) -> None:
-    """Replace a bronze table with headed CSV that round-trips every value."""
-    df.write.mode("overwrite").options(**_CSV_WRITE).csv(path)
+def write_bronze_csv(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+    """Replace a bronze table with headed CSV that round-trips every value. With
+    ``partition_by`` only the partitions present in ``df`` are replaced."""
+    writer = df.write.mode("overwrite").options(**_CSV_WRITE)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
+    writer.csv(path)
 
 
 def scan_bronze_csv(spark: SparkSession, path: str, ddl: str) -> DataFrame:

@@ -72,11 +72,12 @@ def _later(suffixes: DataFrame, min_lines: int, min_words: int) -> DataFrame:
 
 def _tied(suffixes: DataFrame) -> DataFrame:
     """Suffixes that share their group, with the group's ``first`` place.
-    Groups are reduced before the shuffle, so a very common line is cheap."""
+    Groups are reduced before the shuffle and stored before the join, which can
+    then split a very common line over tasks."""
     place = F.struct(*_PLACE)
     groups = suffixes.groupBy("name").agg(F.min(place).alias("first"), F.max(place).alias("last")) \
         .where("first != last").drop("last")
-    return suffixes.join(groups, "name").select(*suffixes.columns, "first")
+    return suffixes.join(stage(groups, "groups"), "name").select(*suffixes.columns, "first")
 
 
 def drop_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES, min_words: int = MIN_WORDS,

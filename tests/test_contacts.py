@@ -163,3 +163,14 @@ def test_near_duplicates_are_exact_and_nearly_complete(spark):
     assert set(got) <= set(truth)
     assert all(abs(got[p] - truth[p]) < 1e-9 for p in got)
     assert len(got) >= 0.95 * len(truth)
+
+
+def test_near_duplicates_broadcast_no_leads(spark):
+    from formlake.operators.similarity import near_duplicate_leads
+
+    # Made-up leads: two alike, one that is another's copy, one on its own.
+    rows = [("L1", "ann lee", "ann.lee@mail.example"), ("L2", "ann lee", "ann.lee1@mail.example"),
+            ("L3", "ANN LEE", "ann.lee@mail.example"), ("L4", "bo chen", "bo@post.example")]
+    pairs = near_duplicate_leads(spark.createDataFrame(rows, "landing_id string, name string, email string"))
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+    assert {(r[0], r[1]): r[2] == 1 for r in pairs.collect()} == {("L1", "L2"): False, ("L1", "L3"): True, ("L2", "L3"): False}

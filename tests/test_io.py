@@ -1,6 +1,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from formlake import schemas
 from formlake.plans import core
@@ -20,6 +21,16 @@ def test_csv_round_trip_keeps_values(spark, scratch):
     assert [tuple(r) for r in back] == expected
 
 
+def test_csv_of_one_large_partition_is_read_by_several_tasks(spark, scratch):
+    rows = spark.range(0, 50_000, 1, 1).select(F.col("id").cast("string").alias("landing_id"), *(
+        F.lit("a\nb").alias(c) for c in schemas.BRONZE_RESPONSE_COLUMNS[1:]))
+    path = os.path.join(scratch, "bronze")
+    write_bronze_csv(rows, path)
+    back = scan_bronze_csv(spark, path, schemas.BRONZE_RESPONSES)
+    assert len(back.inputFiles()) == 3
+    assert back.exceptAll(rows).count() == 0 and back.count() == 50_000
+
+
 def test_headerless_csv_is_rejected(spark, scratch):
     path = os.path.join(scratch, "noheader.csv")
     with open(path, "w") as f:

@@ -53,3 +53,13 @@ def test_silver_layer_counts_and_rerun(spark, data_root, scratch):
     second = dict(core.silver_layer(spark, root, out=scratch).collect())
     assert first == second
     assert first["form_submissions_f"] == spark.read.parquet(os.path.join(root, "bronze_responses.parquet")).count()
+
+
+def test_silver_layer_reads_its_csv_in_several_tasks(spark, scratch):
+    rows = spark.range(0, 25_000, 1, 1).select(F.col("id").cast("string").alias("landing_id"), *(
+        F.lit(None).cast("string").alias(c) for c in schemas.BRONZE_RESPONSE_COLUMNS[1:]))
+    rows.write.parquet(f"{scratch}/bronze_responses.parquet")
+    spark.createDataFrame([], schemas.BRONZE_QUESTIONS).write.parquet(f"{scratch}/bronze_questions.parquet")
+    counts = dict(core.silver_layer(spark, scratch, out=f"{scratch}/out").collect())
+    assert counts == {"form_answers_f": 0, "form_submissions_f": 25_000, "form_questions_d": 0}
+    assert len(scan_bronze_csv(spark, f"{scratch}/out/bronze/responses", schemas.BRONZE_RESPONSES).inputFiles()) == 2

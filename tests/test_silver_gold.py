@@ -1,6 +1,7 @@
 from pyspark.sql import functions as F
 
 from fixture_rows import frames
+from formlake import schemas
 from formlake.operators import gold, silver
 from formlake.operators.ranking import latest_per_group
 
@@ -116,3 +117,15 @@ def test_latest_per_group_is_one_aggregate(spark):
     assert sorted(r["v"] for r in out.collect()) == [97, 98, 99]
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert "Window" not in plan
+
+
+def test_answers_are_shuffled_once_and_unsorted(spark, scratch):
+    from formlake.operators.gold import answers_by_response
+
+    rows = [("L1", "q", "r1", "text", "b", 1), ("L1", "q", "r1", "text", "a", 0), ("L1", "q", None, "text", "x", 2),
+            (None, "q", "r1", "text", None, 0), (None, "q", "r2", "text", "z", 0)]
+    spark.createDataFrame(rows, schemas.ANSWERS_FACT).write.parquet(f"{scratch}/answers")
+    maps = answers_by_response(spark.read.parquet(f"{scratch}/answers"))
+    known = maps._jdf.queryExecution().executedPlan().toString().split("isnotnull(landing_id")[0]
+    assert known.count("Exchange hashpartitioning") == 1
+    assert {r[0]: r[1] for r in maps.collect()} == {"L1": {"r1": "a"}, None: {"r1": None, "r2": "z"}}

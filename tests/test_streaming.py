@@ -8,6 +8,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from fixture_rows import frames
 from formlake import schemas
 from formlake.operators import quality
 from formlake.streaming import jobs
@@ -90,3 +91,11 @@ def test_watermark_of_a_day_split_over_batches(spark, scratch):
     spark.createDataFrame([row("j", "12T00:00", "12")], schemas.BRONZE_RESPONSES).coalesce(1).write.parquet(f"{scratch}/in/9")
     hourly, late = jobs.stream_hourly_submissions(spark, f"{scratch}/in/*", f"{scratch}/out", 48, files_per_batch=1)
     assert sum(r.submissions for r in hourly.collect()) == 10 and late.count() == 1
+
+
+def test_many_small_files_are_one_batch(spark, scratch):
+    bronze, _ = frames(spark)
+    bronze.repartition(1).withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(20)))).write.partitionBy("copy").parquet(f"{scratch}/in")
+    counts = {r["question_ref"]: r["answers"] for r in jobs.stream_question_counts(spark, f"{scratch}/in/*", f"{scratch}/out").collect()}
+    assert counts["r01"] == 20 * 5 and counts["r10"] == 20
+    assert [d for d in os.listdir(f"{scratch}/out/counts") if d.startswith("batch=")] == ["batch=00000000"]

@@ -54,7 +54,10 @@ def with_reasons(bronze: DataFrame) -> DataFrame:
 
 def quarantine_bad_responses(bronze: DataFrame) -> DataFrame:
     """Bronze rows silver cannot use fully, each with its sorted reasons."""
-    return with_reasons(bronze).where(F.size("reasons") > 0)
+    # A filter on the reasons would be moved below them and parse the texts again
+    # for every check; exploding none or one array of them parses each text once.
+    found = F.filter(F.array("reasons"), lambda r: F.size(r) > 0)
+    return with_reasons(bronze).select(*schemas.BRONZE_RESPONSE_COLUMNS, F.explode(found).alias("reasons"))
 
 
 def row_digest(columns: list[str]) -> F.Column:

@@ -49,6 +49,14 @@ def test_stream_quarantine_equals_batch(spark, scratch):
     assert Counter(map(key, got.collect())) == Counter(map(key, want.collect()))
 
 
+def test_quarantine_parses_each_text_once(spark, scratch, capsys):
+    _, df = stage(spark, scratch)
+    quality.quarantine_bad_responses(df).explain()
+    plan = capsys.readouterr().out
+    # No filter repeats the checks; answers are parsed as they are and with doubled quotes collapsed.
+    assert not [line for line in plan.splitlines() if "Filter" in line and "from_json" in line]
+
+
 def test_stream_answers_keeps_first_arrival(spark, scratch):
     source, _ = stage(spark, scratch)
     got = jobs.stream_answers_fact(spark, source, os.path.join(scratch, "out"))

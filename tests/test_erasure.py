@@ -42,3 +42,19 @@ def test_every_trace_of_a_contact_goes(spark, scratch):
     assert rows(spark.read.parquet(f"{out}/form_responses_wide")) == rows(core.gold_leads(spark, clean))
     # A day that lost all its rows holds no data any more.
     assert spark.read.parquet(f"{out}/bronze_responses/_day=2025-03-04").count() == 0
+
+
+def test_first_request_builds_gold_once(spark, scratch, monkeypatch):
+    root, out = f"{scratch}/in", f"{scratch}/out"
+    rows = [response("a", 1, "10:00", mail_a="ann@x.example"), response("b", 1, "11:00", mail_a="ann@x.example", call="+15"),
+            response("c", 2, "10:00", mail_a="bo@x.example"), response("d", 2, "10:00"), response("e", 3, "10:00")]
+    spark.createDataFrame(rows, schemas.BRONZE_RESPONSES).write.parquet(table_path(root, "bronze_responses"))
+    spark.createDataFrame(QUESTIONS, schemas.BRONZE_QUESTIONS).write.parquet(table_path(root, "bronze_questions"))
+    full = core.gold_leads(spark, root).count()
+    built = []
+    build = erasure.gold.gold_leads
+    monkeypatch.setattr(erasure.gold, "gold_leads", lambda *tables: built.append(1) or build(*tables))
+    assert erasure.erase_contact(spark, root, "ann@x.example", None, out).count() == 3
+    assert len(built) == 1
+    log = {r.table_name: r.erased_rows for r in spark.read.parquet(f"{out}/erasures").collect()}
+    assert log["form_responses_wide"] == full - spark.read.parquet(f"{out}/form_responses_wide").count() == 2

@@ -8,7 +8,9 @@ anew; all other rows are passed on without a shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formlake.operators import gold
@@ -25,11 +27,26 @@ def rows_without(df: DataFrame, keys: list[str], gone: DataFrame) -> DataFrame:
     return without(df, list(map(F.col, keys)), gone, list(map(F.col, keys)))
 
 
-def response_index(responses: DataFrame) -> DataFrame:
-    """One row per landing id: its contact, its newest times and its row count."""
-    newest = F.max(F.struct("submitted_at_ts", "ingested_at_ts"))
-    return responses.groupBy("landing_id", *gold.CONTACT_KEYS).agg(newest.alias("t"), F.count(F.lit(1)).alias("responses")) \
-        .select("landing_id", *gold.CONTACT_KEYS, "t.*", "responses")
+def response_index(rows: DataFrame, plan: Sequence[tuple[str, str]]) -> DataFrame:
+    """One row per answered landing id: its contact, its newest times and its row count.
+
+    ``rows`` are submissions with their answers ``given``. Only answers that name the
+    contact are shuffled. Responses without an id are one, which has no times.
+    """
+    refs = [r for r in gold.contact_refs(plan) if r is not None]
+
+    def first_value(ref: str) -> Column:
+        given = F.filter("given", lambda a: (a["question_ref"] == ref) & a["answer_value"].isNotNull())
+        return F.min(F.array_min(F.transform(given, lambda a: F.struct(a["answer_pos"], a["answer_value"]))))["answer_value"]
+
+    known = F.col("landing_id").isNotNull()
+    by_ref = F.create_map(*(c for r in refs for c in (F.lit(r), first_value(r))))
+    return rows.groupBy("landing_id").agg(
+        by_ref.alias("by_ref"), F.max(F.struct("submitted_at_ts", "ingested_at_ts")).alias("t"),
+        F.count(F.lit(1)).alias("responses"), F.max(F.size("given")).alias("answers"),
+    ).where("answers > 0").select(
+        "landing_id", *gold.contact_columns(plan), *(F.when(known, F.col("t")[c]).alias(c) for c in ("submitted_at_ts", "ingested_at_ts")),
+        F.when(known, F.col("responses")).otherwise(1).alias("responses"))
 
 
 def newest_of_contacts(index: DataFrame) -> DataFrame:

@@ -21,9 +21,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formlake import functions as fx
+from formlake import schemas
 from formlake.config import history_dir, use_utc
 from formlake.operators import gold, silver
-from formlake.operators.contact_index import ID, replace_responses, response_index, rows_within, rows_without
+from formlake.operators.contact_index import ID, newest_of_contacts, replace_responses, response_index, rows_within, rows_without
 from formlake.plans import common
 from formlake.plans.history import NO_DAY, VersionedTable, ingest_days
 from formlake.sources.staging import stage
@@ -32,47 +33,71 @@ from formlake.sources.staging import stage
 DAYS_AT_ONCE = 92
 
 
-def _responses(rows: DataFrame) -> DataFrame:
-    """Answered responses of bronze rows, which are read once for both facts."""
-    rows = stage(rows, "bronze-responses")
-    return gold.mapped_responses(silver.answers_fact(rows), silver.submissions_fact(rows))
+def _parsed(bronze: DataFrame) -> DataFrame:
+    """Bronze rows as submissions with their answers ``given`` (ref, position and
+    value), stored so that their text is parsed only once."""
+    given = F.transform(fx.parse_answers(F.col("answers")), lambda a, i: F.struct(
+        a["field"]["ref"].alias("question_ref"), i.alias("answer_pos"), fx.answer_value(a).alias("answer_value")))
+    return stage(bronze.select(*silver.submission_columns(), "_day", given.alias("given")), "parsed-responses")
+
+
+def _leads(rows: DataFrame, wanted: DataFrame, plan: list[tuple[str, str]]) -> DataFrame:
+    """Gold's rows of the ``wanted`` responses, each as its newest copy has it.
+
+    Rows are shuffled once, by response and before their answers unfold; all that
+    follows groups by response too.
+    """
+    def build(rows: DataFrame) -> DataFrame:
+        maps = gold.answer_maps(rows.select("landing_id", F.explode("given").alias("a")).select("landing_id", "a.*"))
+        responses = maps.join(rows.select("landing_id", *schemas.SUBMISSION_COLUMNS), "landing_id", "left")
+        return gold.newest_responses(responses, plan, by=ID).select("*", *gold.contact_columns(plan))
+
+    leads = build(rows.repartition("landing_id").join(wanted.select(*ID), "landing_id", "left_semi"))
+    if wanted.where("landing_id IS NULL").limit(1).count():
+        leads = leads.unionByName(build(rows.where("landing_id IS NULL")))
+    return leads
 
 
 def _apply_days(table: VersionedTable, bronze: DataFrame, labels: DataFrame, days: dict[str, str]) -> None:
-    """Merge the bronze rows of some days into the three tables."""
+    """Merge the bronze rows of some days into the three tables.
+
+    Contacts are settled on slim rows first. Whole responses are built only for
+    contacts whose row in gold changes.
+    """
     log = table.committed()
-    seen = bronze.where(F.col("_day").isin([*table.days(), *days]))
-    new = bronze.where(F.col("_day").isin(list(days)))
-    counts = stage(new.select("_day", F.explode(fx.parse_answers(F.col("answers"))).alias("a")).where("a.field.ref IS NOT NULL")
-                   .groupBy("_day", F.col("a.field.ref").alias("question_ref")).agg(F.count(F.lit(1)).alias("answer_rows")), "answer-counts")
+    earlier = bronze.where(F.col("_day").isin([d for d in table.days() if d not in days]))
+    rows = _parsed(bronze.where(F.col("_day").isin(list(days))))
+    counts = stage(rows.select("_day", F.explode("given").alias("a")).where("a.question_ref IS NOT NULL")
+                   .groupBy("_day", "a.question_ref").agg(F.count(F.lit(1)).alias("answer_rows")), "answer-counts")
     if log:
         counts = counts.unionByName(table.current("counts").where(~F.col("_day").isin(list(days))))
     total = counts.groupBy("question_ref").agg(F.sum("answer_rows").alias("answer_rows"))
     plan = gold.column_plan(gold.names_from_counts(total, labels))
     keys = gold.contact_refs(plan)
     notes = {"contact_refs": keys, "columns": plan}
-    with_contact = ["*", *gold.contact_columns(plan)]
     if not log or log[-1]["contact_refs"] != keys:
         # The first load, or another question now gives the email or phone: all contacts are new.
-        responses = stage(_responses(seen).select(*with_contact), "responses")
-        leads = gold.newest_responses(responses.drop(*gold.CONTACT_KEYS), plan).select(*with_contact)
-        table.commit({"counts": counts, "index": response_index(responses), "leads": leads}, days, **notes)
+        rows = rows.unionByName(_parsed(earlier)) if log else rows
+        index = stage(response_index(rows, plan), "response-index")
+        newest = stage(newest_of_contacts(index).select(*ID), "newest-responses")
+        table.commit({"counts": counts, "index": index, "leads": _leads(rows, newest, plan)}, days, **notes)
         return
 
-    ids = stage(new.select(*ID).distinct(), "changed-responses")
-    responses = stage(_responses(rows_within(seen, ID, ids)).select(*with_contact), "responses")
-    index, newest = replace_responses(table.current("index"), response_index(responses), ids)
+    ids = stage(rows.select(*ID).distinct(), "changed-responses")
+    # Copies from other days are looked for by id alone, so that few whole rows are shuffled.
+    copied = stage(rows_within(earlier.select(*ID), ID, ids).distinct(), "copied-responses")
+    rows = rows.unionByName(_parsed(rows_within(earlier, ID, copied)))
+    index, newest = replace_responses(table.current("index"), stage(response_index(rows, plan), "response-index"), ids)
     newest = stage(newest, "newest-responses")
     before = table.current("leads")
-    unchanged = rows_within(rows_without(before, ID, ids), [*gold.CONTACT_KEYS, *ID], newest)
+    unchanged = rows_within(rows_without(before.select(*gold.CONTACT_KEYS, *ID), ID, ids), [*gold.CONTACT_KEYS, *ID], newest)
+    changed = stage(rows_without(newest, gold.CONTACT_KEYS, unchanged), "changed-contacts")
+    wanted = changed.where("responses IS NOT NULL")
     # What neither the new rows nor gold hold: older responses of contacts that lost their newest one.
-    older = rows_without(rows_without(newest.where("responses IS NOT NULL"), ID, ids), [*gold.CONTACT_KEYS, *ID], unchanged).select(*ID)
-    older = stage(older, "older-responses")
-    chosen = rows_within(responses, ID, newest.select(*ID))
+    older = stage(rows_without(wanted, ID, ids).select(*ID), "older-responses")
     if older.limit(1).count():
-        chosen = chosen.unionByName(_responses(rows_within(seen, ID, older)).select(*with_contact))
-    fresh = gold.newest_responses(rows_within(chosen, [*gold.CONTACT_KEYS, *ID], newest).drop(*gold.CONTACT_KEYS), plan).select(*with_contact)
-    leads = rows_without(before, gold.CONTACT_KEYS, newest).unionByName(unchanged).unionByName(fresh)
+        rows = rows.unionByName(_parsed(rows_within(earlier, ID, older)))
+    leads = rows_without(before, gold.CONTACT_KEYS, changed).unionByName(_leads(rows, wanted, plan))
     table.commit({"counts": counts, "index": index, "leads": leads}, days, **notes)
 
 

@@ -46,6 +46,16 @@ def test_refreshed_gold_equals_a_full_build(spark, scratch, days):
     assert [e["days"] for e in refresh.VersionedTable(spark, out).committed()] == versions
 
 
+def test_answers_unfold_after_the_only_shuffle_of_whole_responses(spark, capsys):
+    bronze = spark.createDataFrame(STEADY_DAYS[1], schemas.BRONZE_RESPONSES).selectExpr("*", "'2025-01-01' AS _day")
+    wanted = spark.createDataFrame([("a",), ("c",)], "landing_id STRING")
+    leads = refresh._leads(refresh._parsed(bronze), wanted, [("mail_a", "email")])
+    assert sorted((r["landing_id"], r["email"]) for r in leads.collect()) == [("a", "ann@x.example"), ("c", "cy@x.example")]
+    leads.explain()
+    above, unfolding, _ = capsys.readouterr().out.partition("Generate explode")
+    assert unfolding and "Exchange" not in above
+
+
 @pytest.mark.parametrize("days", [STEADY_DAYS, RENAMING_DAYS])
 def test_streamed_contacts_equal_the_batch_result(spark, scratch, days):
     root, source = f"{scratch}/in", f"{scratch}/source"

@@ -107,3 +107,17 @@ def test_many_small_files_are_one_batch(spark, scratch):
     counts = {r["question_ref"]: r["answers"] for r in jobs.stream_question_counts(spark, f"{scratch}/in/*", f"{scratch}/out").collect()}
     assert counts["r01"] == 20 * 5 and counts["r10"] == 20
     assert [d for d in os.listdir(f"{scratch}/out/counts") if d.startswith("batch=")] == ["batch=00000000"]
+
+
+def test_question_counts_keep_few_state_partitions(spark, scratch):
+    source, _ = stage(spark, scratch)
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 20)
+    try:
+        counts = jobs.stream_question_counts(spark, source, f"{scratch}/out")
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "20"
+        assert {r["question_ref"]: r["answers"] for r in counts.collect()} == {"r1": 2, "r2": 1}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    partitions = [d for d in os.listdir(f"{scratch}/out/_checkpoint/state/0") if d.isdigit()]
+    assert len(partitions) == jobs.SMALL_STATE_PARTITIONS

@@ -84,13 +84,15 @@ def _apply_days(table: VersionedTable, bronze: DataFrame, labels: DataFrame, day
         return
 
     ids = stage(rows.select(*ID).distinct(), "changed-responses")
-    # Copies from other days are looked for by id alone, so that few whole rows are shuffled.
-    copied = stage(rows_within(earlier.select(*ID), ID, ids).distinct(), "copied-responses")
-    rows = rows.unionByName(_parsed(rows_within(earlier, ID, copied)))
-    index, newest = replace_responses(table.current("index"), stage(response_index(rows, plan), "response-index"), ids)
+    # Responses seen before are looked for by id alone. They are mostly few, so that the tables
+    # below needn't be shuffled to find them.
+    index = table.current("index")
+    known = stage(rows_within(earlier.select(*ID).unionByName(index.select(*ID)), ID, ids).distinct(), "known-responses")
+    rows = rows.unionByName(_parsed(rows_within(earlier, ID, known)))
+    index, newest = replace_responses(index, stage(response_index(rows, plan), "response-index"), known)
     newest = stage(newest, "newest-responses")
     before = table.current("leads")
-    unchanged = rows_within(rows_without(before.select(*gold.CONTACT_KEYS, *ID), ID, ids), [*gold.CONTACT_KEYS, *ID], newest)
+    unchanged = rows_within(rows_without(before.select(*gold.CONTACT_KEYS, *ID), ID, known), [*gold.CONTACT_KEYS, *ID], newest)
     changed = stage(rows_without(newest, gold.CONTACT_KEYS, unchanged), "changed-contacts")
     wanted = changed.where("responses IS NOT NULL")
     # What neither the new rows nor gold hold: older responses of contacts that lost their newest one.
